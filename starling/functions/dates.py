@@ -12,7 +12,7 @@ US_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
 def _real_date(text: Column, fmt: str) -> Column:
     # try_to_date returns NULL for impossible dates such as 2025-02-30; the
     # round trip through date_format rejects lenient parses.
-    parsed = F.try_to_date(text, F.lit(fmt))
+    parsed = F.try_to_date(text, fmt)
     return F.when(F.date_format(parsed, fmt) == text, parsed)
 
 
