@@ -28,13 +28,15 @@ def rejected(responses: DataFrame) -> DataFrame:
     return responses.where(F.col("status") != 200).select("list_id", "position", "key", "status")
 
 
-def staging_rows(responses: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def staging_rows(responses: DataFrame, keep: list[str] | None = None, strict: bool = False) -> DataFrame:
     """Flat staging rows of accepted responses; an empty type list is NULL.
 
     The empty joined string becomes NULL exactly as a CSV snapshot round trip
-    turns it into a missing field.
+    turns it into a missing field.  Models built over already-landed responses
+    read a body that is not a JSON object as NULL fields; the fetch job passes
+    ``strict`` so that such a body stops the run before anything is stored.
     """
-    flat = flatten_species(accepted(responses), keep=keep)
+    flat = flatten_species(accepted(responses), keep=keep, strict=strict)
     return flat.withColumn("types", F.when(F.col("types") != "", F.col("types")))
 
 
