@@ -290,7 +290,9 @@ def merge_species_current(current: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def species_current_with_order(responses: DataFrame) -> DataFrame:
-    named = flatten_species(accepted(responses), keep=["fetched_at", "response_id"])
+    named = flatten_species(accepted(responses), keep=["fetched_at", "response_id"], strict=False).where(
+        F.col("name").isNotNull()
+    )
     grouped = named.groupBy("name").agg(
         F.max(F.struct(F.struct("fetched_at", "response_id").alias("_latest"), "height", "weight", "types")).alias("_l"),
         F.min("fetched_at").alias("first_fetched_at"),
