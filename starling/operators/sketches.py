@@ -1,0 +1,82 @@
+"""Summaries that answer frequency questions in one pass over the rows.
+
+Heavy hitters use Misra-Gries summaries, which merge: each partition keeps at
+most ``k`` counters, the summaries are added up by key, and one more
+subtraction of the (k+1)-th largest total brings the merged summary back to
+``k`` counters.  Every subtraction of ``d`` removes at least ``(k+1) * d`` of
+the total count, so across all partitions and the final merge an item's
+count is under-estimated by at most ``N / (k + 1)`` and never over-estimated.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from starling.session import checkpoint_dir
+
+_SUMMARY = T.StructType(
+    [
+        T.StructField("item", T.LongType(), True),
+        T.StructField("count", T.LongType(), False),
+        T.StructField("is_total", T.BooleanType(), False),
+    ]
+)
+
+
+def _reduce_to(counts: pd.Series, k: int) -> pd.Series:
+    """Misra-Gries reduction: subtract the (k+1)-th largest count, keep positives."""
+    if len(counts) <= k:
+        return counts
+    cut = np.partition(counts.to_numpy(), len(counts) - (k + 1))[len(counts) - (k + 1)]
+    reduced = counts - cut
+    return reduced[reduced > 0]
+
+
+def _partition_summary(k: int):
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = pd.Series(dtype="int64")
+        total = 0
+        for batch in batches:
+            items = batch["item"]
+            total += len(items)
+            batch_counts = items.value_counts()
+            counts = batch_counts if counts.empty else counts.add(batch_counts, fill_value=0).astype("int64")
+            counts = _reduce_to(counts, k)
+        rows = pd.DataFrame(
+            {"item": counts.index.astype("int64"), "count": counts.to_numpy(dtype="int64"), "is_total": False}
+        )
+        marker = pd.DataFrame({"item": [None], "count": [total], "is_total": [True]})
+        yield pd.concat([rows, marker], ignore_index=True).astype({"item": "Int64"})
+
+    return summarize
+
+
+def heavy_hitters(frame: DataFrame, column: str, share: float, k: int) -> DataFrame:
+    """Items of non-NULL ``column`` whose estimated count reaches ``share`` of the rows.
+
+    Returns (item, estimate, total) where ``total`` is N, the number of
+    non-NULL values.  Each estimate is at most N / (k + 1) below the true count.
+    The rows are read once: every partition emits at most ``k`` counters and
+    its row count, so the shuffle carries ``k`` rows per partition whatever the
+    data size; the final cut needs only the (k+1)-th largest merged counter.
+    """
+    checkpoint_dir(frame.sparkSession)
+    values = frame.where(F.col(column).isNotNull()).select(F.col(column).cast("long").alias("item"))
+    summaries = values.mapInPandas(_partition_summary(k), _SUMMARY)
+    merged = (
+        summaries.groupBy("is_total", "item").agg(F.sum("count").alias("count"))
+    ).checkpoint(eager=True)
+    total = merged.where("is_total").agg(F.sum("count")).first()[0] or 0
+    counters = merged.where(~F.col("is_total")).select("item", "count")
+    cut_row = counters.orderBy(F.desc("count")).offset(k).limit(1).first()
+    cut = cut_row["count"] if cut_row else 0
+    threshold = share * total
+    return counters.select(
+        "item", (F.col("count") - F.lit(cut)).alias("estimate"), F.lit(total).cast("long").alias("total")
+    ).where((F.col("estimate") > 0) & (F.col("estimate") >= F.lit(threshold)))
