@@ -116,9 +116,10 @@ def start_run_counts(
     watermark trails the newest run time seen by ``delay``; a row of an older
     run that arrives after that is not counted.  Spark judges lateness against
     the watermark of the previous micro-batch, so a row is dropped once two
-    batches have passed a run time more than ``delay`` newer than its own.  Each micro-batch emits the
-    runs whose counts changed (update mode) and the table takes the new
-    counts, so replaying a batch writes the same values again.
+    batches have passed a run time more than ``delay`` newer than its own.
+    Each micro-batch emits the runs whose counts changed (update mode) and the
+    table takes the new counts, so replaying a batch writes the same values
+    again.
     """
     rows = read_landing(spark, landing, files_per_batch).select(
         "run_label", run_time(F.col("run_label")).cast("timestamp").alias("run_time")
