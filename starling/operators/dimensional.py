@@ -54,7 +54,7 @@ def number_distributed(
     """
     checkpoint_dir(frame.sparkSession)
     keys = _sort_keys(order_by, nulls_last)
-    n = partitions or frame.sparkSession.sparkContext.defaultParallelism
+    n = partitions or int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = (
         frame.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)

@@ -120,12 +120,14 @@ def overwrite_partition(
     """Replace only the partitions of table ``name`` that ``frame`` holds.
 
     Uses dynamic partition overwrite: partitions present in ``frame`` are
-    replaced, all others stay untouched.  The table is created, partitioned by
+    replaced, all others stay untouched.  The rows are rebalanced by the
+    partition column first, so each partition is written as a few evenly
+    sized files.  The table is created, partitioned by
     ``partition_column``, on first use.
     """
     ordered = frame.select(*[c for c in frame.columns if c != partition_column], partition_column)
     (
-        ordered.write.mode("overwrite")
+        ordered.hint("rebalance", partition_column).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_column)
         .parquet(location)
