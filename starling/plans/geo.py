@@ -17,9 +17,11 @@ def nearby_listing_pairs(snapshots: DataFrame, run_label: str, max_m: float = NE
     Positions are the distinct (id, latitude, longitude, host_id) of the run.
     A pair's distance is the least over all positions of the two ids;
     ``same_host`` is true when the two ids share a non-NULL host id among those
-    rows.  The host check joins each found pair with the hosts of its first id
-    and then its second, so it costs in proportion to the pairs found rather
-    than to the size of any host's portfolio.
+    rows.  The found position pairs are joined with the hosts of their first id
+    and then, on (second id, host), with the hosts of their second id; one
+    aggregation per id pair then takes the least distance and whether any host
+    matched.  The distance join runs once, and the host check costs in
+    proportion to the pairs found, not to the size of any host's portfolio.
     """
     positions = (
         snapshots.where(
@@ -30,19 +32,15 @@ def nearby_listing_pairs(snapshots: DataFrame, run_label: str, max_m: float = NE
         .distinct()
     )
     near = within_distance(positions.select("id", "latitude", "longitude").distinct(), "id", "latitude", "longitude", max_m)
-    pairs = near.groupBy("key_a", "key_b").agg(F.min("distance_m").alias("distance_m"))
     hosts = positions.where(F.col("host_id").isNotNull()).select("id", "host_id").distinct()
-    shared = (
-        pairs.join(hosts.select(F.col("id").alias("key_a"), "host_id"), "key_a")
-        .join(hosts.select(F.col("id").alias("key_b"), "host_id"), ["key_b", "host_id"], "left_semi")
-        .select("key_a", "key_b")
-        .distinct()
-        .withColumn("same_host", F.lit(True))
-    )
-    return pairs.join(shared, ["key_a", "key_b"], "left").select(
-        F.col("key_a").alias("id_a"), F.col("key_b").alias("id_b"), "distance_m",
-        F.coalesce(F.col("same_host"), F.lit(False)).alias("same_host"),
+    hosts_a = hosts.select(F.col("id").alias("key_a"), F.col("host_id").alias("_host"))
+    hosts_b = hosts.select(F.col("id").alias("key_b"), F.col("host_id").alias("_host"), F.lit(True).alias("_shared"))
+    checked = near.join(hosts_a, "key_a", "left").join(hosts_b, ["key_b", "_host"], "left")
+    pairs = checked.groupBy("key_a", "key_b").agg(
+        F.min("distance_m").alias("distance_m"),
+        F.coalesce(F.max("_shared"), F.lit(False)).alias("same_host"),
     )
+    return pairs.select(F.col("key_a").alias("id_a"), F.col("key_b").alias("id_b"), "distance_m", "same_host")
 
 
 def nearby_listing_pairs_from_tables(spark: SparkSession, base: str) -> DataFrame:
