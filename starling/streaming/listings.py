@@ -15,8 +15,10 @@ file:
   listing, merged per micro-batch; the merge takes a maximum per id, so a
   replayed batch or a late row of an older run changes nothing.
 
-Each ``start_*`` function returns the running query; ``run_to_end`` drains
-what has landed so far and stops, which is how a scheduled job runs it.
+Each ``start_*`` function returns the running query.  By default it drains
+what has landed so far and stops (``run_to_end`` waits for that), which is
+how a scheduled job runs it; with ``every`` (a processing-time interval such
+as ``"1 minute"``) it keeps polling the landing folder until stopped.
 """
 
 from __future__ import annotations
@@ -50,6 +52,10 @@ def read_landing(spark: SparkSession, landing: str, files_per_batch: int | None
     return reader.parquet(landing)
 
 
+def _trigger(writer, every: str | None):
+    return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to drain its input; raise its failure."""
     query.awaitTermination()
@@ -62,22 +68,26 @@ def run_to_end(query: StreamingQuery) -> None:
 # Raw store partitioned by run.
 
 def start_raw_ingest(
-    spark: SparkSession, landing: str, store: str, checkpoint: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    landing: str,
+    store: str,
+    checkpoint: str,
+    files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Append every landed row, unchanged, to ``store`` partitioned by run_label.
 
     A late row carries its own run_label, so it lands in its run's folder.
     """
     rows = read_landing(spark, landing, files_per_batch)
-    return (
+    writer = (
         rows.writeStream.format("parquet")
         .option("path", store)
         .option("checkpointLocation", checkpoint)
         .partitionBy("run_label")
         .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
     )
+    return _trigger(writer, every).start()
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
@@ -109,6 +119,7 @@ def start_run_counts(
     checkpoint: str,
     delay: str = "7 days",
     files_per_batch: int | None = 1,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Count rows per run into table ``name``, dropping rows later than the watermark.
 
@@ -133,13 +144,8 @@ def start_run_counts(
     def write(batch: DataFrame, batch_id: int) -> None:
         _upsert_by_key(spark, batch.select(*RUN_COUNT_COLUMNS), name, root, ["run_label"])
 
-    return (
-        counts.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write)
-        .trigger(availableNow=True)
-        .start()
-    )
+    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
+    return _trigger(writer, every).start()
 
 
 # ---------------------------------------------------------------------------
@@ -164,6 +170,7 @@ def start_latest_state(
     root: str,
     checkpoint: str,
     files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keep table ``name`` holding the newest row of every listing id.
 
@@ -178,9 +185,5 @@ def start_latest_state(
             fresh = newest_rows(spark.table(name).select(*LATEST_COLUMNS).unionByName(fresh))
         catalog.full_refresh_load(spark, fresh.select(*LATEST_COLUMNS), name, root)
 
-    return (
-        rows.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(merge)
-        .trigger(availableNow=True)
-        .start()
-    )
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
+    return _trigger(writer, every).start()
