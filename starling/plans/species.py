@@ -253,20 +253,6 @@ def retry_candidates(responses: DataFrame) -> DataFrame:
     )
 
 
-def species_current(responses: DataFrame) -> DataFrame:
-    """Current species table keyed by name: the latest accepted response wins."""
-    named = flatten_species(accepted(responses), keep=["fetched_at", "response_id"])
-    grouped = named.groupBy("name").agg(
-        F.max(F.struct("fetched_at", "response_id", "height", "weight", "types")).alias("_l"),
-        F.min("fetched_at").alias("first_fetched_at"),
-        F.max("fetched_at").alias("last_fetched_at"),
-        F.count(F.lit(1)).alias("fetch_count"),
-    )
-    return grouped.select(
-        "name", "_l.height", "_l.weight", "_l.types", "first_fetched_at", "last_fetched_at", "fetch_count"
-    )
-
-
 def merge_species_current(current: DataFrame, batch: DataFrame) -> DataFrame:
     """Merge one batch of responses into a current table keyed by name.
 
