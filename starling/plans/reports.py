@@ -241,30 +241,35 @@ def geo_grid_density(snapshots: DataFrame, cells_per_degree: int = 100) -> DataF
 # Delivery health.
 
 def run_health_summary(snapshots: DataFrame, late_after_hours: int = 24) -> DataFrame:
+    """Per run: rows, distinct rows, NULL ids, distinct and conflicting ids, late rows.
+
+    The table is read once.  The first grouping is the distinct delivered row
+    (a partial aggregate, so repeats collapse before the shuffle) and carries
+    the raw and late counts along; the second folds distinct rows per id and
+    shuffles only (run, id, counts); the last is one row per id per run.
+    """
     late = F.col("ingested_at") > run_time(F.col("run_label")) + F.expr(f"INTERVAL {late_after_hours} HOURS")
-    raw = snapshots.groupBy("run_label").agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.count_if(F.col("id").isNull()).alias("null_ids"),
-        F.count_if(late).alias("late_rows"),
+    rows = snapshots.groupBy("run_label", *LISTING_COLUMNS).agg(
+        F.count(F.lit(1)).alias("_copies"), F.count_if(late).alias("_late")
+    )
+    per_id = rows.groupBy("run_label", "id").agg(
+        F.count(F.lit(1)).alias("_versions"),
+        F.sum("_copies").alias("_copies"),
+        F.sum("_late").alias("_late"),
+    )
+    keyed = F.col("id").isNotNull()
+    out = per_id.groupBy("run_label").agg(
+        F.sum("_copies").alias("row_count"),
+        F.sum("_versions").alias("distinct_rows"),
+        F.sum(F.when(~keyed, F.col("_copies")).otherwise(F.lit(0))).alias("null_ids"),
+        F.count_if(keyed).alias("distinct_ids"),
+        F.count_if(keyed & (F.col("_versions") >= 2)).alias("conflicting_ids"),
+        F.sum("_late").alias("late_rows"),
     )
-    distinct = delivered_rows(snapshots)
-    per_id = distinct.where(F.col("id").isNotNull()).groupBy("run_label", "id").agg(
-        F.count(F.lit(1)).alias("_versions")
-    )
-    ids = per_id.groupBy("run_label").agg(
-        F.count(F.lit(1)).alias("distinct_ids"),
-        F.count_if(F.col("_versions") >= 2).alias("conflicting_ids"),
-    )
-    rows = distinct.groupBy("run_label").agg(F.count(F.lit(1)).alias("distinct_rows"))
-    out = raw.join(rows, "run_label").join(ids, "run_label", "left")
     return out.select(
         "run_label",
-        "row_count",
-        "distinct_rows",
-        "null_ids",
-        F.coalesce("distinct_ids", F.lit(0)).cast("long").alias("distinct_ids"),
-        F.coalesce("conflicting_ids", F.lit(0)).cast("long").alias("conflicting_ids"),
-        "late_rows",
+        *[F.col(c).cast("long").alias(c) for c in
+          ("row_count", "distinct_rows", "null_ids", "distinct_ids", "conflicting_ids", "late_rows")],
     )
 
 
