@@ -61,7 +61,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> D
             columns = zip(*rows) if rows else [[]] * len(names)
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
-    return docs.selectExpr("long(doc_id) doc_id", "text").mapInArrow(cut, PIECES)
+    return docs.selectExpr("bigint(doc_id) doc_id", "text").mapInArrow(cut, PIECES)
 
 
 def _heaviest(weights: np.ndarray) -> np.ndarray:

@@ -42,7 +42,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 2048) -> DataFram
                 ["doc_id", "n_bytes", "n_tokens", "over_limit"],
             )
 
-    return docs.selectExpr("long(doc_id) doc_id", "text").mapInArrow(count, SCHEMA)
+    return docs.selectExpr("bigint(doc_id) doc_id", "text").mapInArrow(count, SCHEMA)
 
 
 def document_token_counts(spark: SparkSession, base: str) -> DataFrame:
