@@ -10,7 +10,6 @@ pre-token with no pair left is finished.
 from __future__ import annotations
 
 import json
-import sys
 from functools import lru_cache
 from typing import NamedTuple
 from unicodedata import normalize
@@ -18,9 +17,19 @@ from unicodedata import normalize
 import numpy as np
 import regex
 
-from starling.llm.words import BYTE_CODES, Words, distinct, find_words, ragged_index, span_hashes, word_hashes
+from starling.llm.words import (
+    BLANK,
+    BYTE_CODES,
+    NUMBER,
+    Words,
+    code_point_kinds,
+    distinct,
+    find_words,
+    ragged_index,
+    span_hashes,
+    word_hashes,
+)
 
-BLANK, LETTER, NUMBER, OTHER = range(4)
 APOSTROPHE = regex.compile(r"[^\s']*'\S*")
 NO_MERGE = np.iinfo(np.int32).max
 KEPT_WORDS = 1_000_000
@@ -131,7 +140,7 @@ class BatchEncoder:
         """
         text = data.tobytes().decode()
         points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-        kind = _kinds()[points]
+        kind = code_point_kinds()[points]
         begins = np.r_[True, kind[1:] != kind[:-1]] | (kind == NUMBER)
         for word in APOSTROPHE.finditer(text):
             a, b = word.span()
@@ -188,17 +197,6 @@ class BatchEncoder:
         return Tokens(np.concatenate(parts), np.r_[0, np.cumsum([len(p) for p in parts])])
 
 
-@lru_cache(1)
-def _kinds() -> np.ndarray:
-    """For every code point: letter, number, white space or other sign."""
-    kinds = np.full(sys.maxunicode + 1, OTHER, np.uint8)
-    every = "".join(map(chr, range(sys.maxunicode + 1)))
-    for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (BLANK, r"\s+")):
-        for run in regex.finditer(pattern, every):
-            kinds[run.start() : run.end()] = kind
-    return kinds
-
-
 @lru_cache(1)
 def _library_tokenizer(path: str):
     from tokenizers import Tokenizer

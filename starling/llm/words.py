@@ -7,11 +7,15 @@ one text is never cut, so a very long one makes a block of its own.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
+import regex
 
+BLANK, LETTER, NUMBER, OTHER = range(4)
 BLOCK_BYTES = 4 << 20
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -55,6 +59,21 @@ def find_words(texts: list[bytes]) -> Words:
     return Words(data, start, end, np.searchsorted(start, begins))
 
 
+@lru_cache(1)
+def code_point_kinds() -> np.ndarray:
+    """For every code point: ``BLANK``, ``LETTER``, ``NUMBER`` or ``OTHER``."""
+    kinds = np.full(sys.maxunicode + 1, OTHER, np.uint8)
+    every = "".join(map(chr, range(sys.maxunicode + 1)))
+    for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (BLANK, r"\s+")):
+        for run in regex.finditer(pattern, every):
+            kinds[run.start() : run.end()] = kind
+    return kinds
+
+
+def letter_table() -> np.ndarray:
+    return code_point_kinds() == LETTER
+
+
 def _powers_of(base: int, count: int) -> np.ndarray:
     known = _powers.get(base)
     if known is None or len(known) < count:
