@@ -93,7 +93,7 @@ def write_archives(pages: DataFrame, folder: str) -> None:
                 yield pa.RecordBatch.from_arrays([pa.array([_gzip(record)], pa.binary())], ["record"])
 
     (
-        rows.join(originals, "digest", "left")
+        rows.join(originals.hint("merge"), "digest", "left")
         .mapInArrow(write, "record binary")
         .select(F.col("record").cast("string"))
         .write.option("encoding", "ISO-8859-1")
@@ -233,7 +233,7 @@ def read_captures(spark: SparkSession, archives: str, index: DataFrame) -> DataF
     by_file = spans.groupBy("file").agg(F.collect_list(F.struct("offset", "length")).alias("spans"))
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(archives)
     contents = files.select(F.element_at(F.split("path", "/"), -1).alias("file"), "content")
-    return contents.join(by_file, "file").select("content", "spans").mapInArrow(cut, RECORDS)
+    return contents.join(by_file.hint("merge"), "file").select("content", "spans").mapInArrow(cut, RECORDS)
 
 
 def archived_pages(spark: SparkSession, base: str) -> DataFrame:
