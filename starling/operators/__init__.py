@@ -1 +1 @@
-"""DataFrame operators: dimensional modelling, quality checks, history, sketches, graphs, spatial joins."""
+"""DataFrame operators: dimensional modelling, quality checks, history, graphs, spatial joins."""

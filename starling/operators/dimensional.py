@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from starling.session import checkpoint_dir
 
+SMALL_DIMENSION = 100_000
+
 
 def distinct_rows(frame: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """SELECT DISTINCT over ``columns`` (all by default); NULLs compare equal.
@@ -85,11 +87,13 @@ def lookup_key(
 
     Keys are compared with ``=``, so a NULL in any compared column matches
     nothing and yields a NULL key even when the dimension holds a NULL member.
-    The planner picks the join: with adaptive execution on, a dimension whose
-    measured size is under the broadcast threshold is broadcast, and a larger
-    one is joined by shuffle, so no unchecked broadcast is forced here.
+    A dimension of up to ``SMALL_DIMENSION`` rows is built first and broadcast,
+    so the fact rows stay where they are; a larger one is joined by shuffle.
     """
     renamed = dim.select(F.col(key), *[F.col(c).alias(f"_dim_{c}") for c in on])
+    rows = renamed.limit(SMALL_DIMENSION + 1).collect()
+    if len(rows) <= SMALL_DIMENSION:
+        renamed = F.broadcast(dim.sparkSession.createDataFrame(rows, renamed.schema))
     condition = [fact[c] == renamed[f"_dim_{c}"] for c in on]
     joined = fact.join(renamed, condition, "left")
     return joined.drop(*[f"_dim_{c}" for c in on])

@@ -7,8 +7,8 @@ per group, so its cost stays flat as the number of rows per group grows:
   (``approx_count_distinct``), merged map-side before the shuffle;
 * price quantiles per run and room type use Spark's quantile summaries
   (``percentile_approx``), also merged map-side;
-* hosts holding at least a given share of all rows come from mergeable
-  Misra-Gries summaries read in one pass.
+* hosts holding at least a given share of all rows come from a frequent-items
+  sketch (``approx_top_k``), read in one pass.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starling.operators.sketches import heavy_hitters
 from starling.sources import tables
 
 # Relative standard deviation of the HyperLogLog++ sketches: with 1% the
@@ -26,8 +25,8 @@ DISTINCT_RSD = 0.01
 # Quantile summaries keep a rank error of at most 1 / accuracy of the group.
 QUANTILE_ACCURACY = 1000
 
-# Misra-Gries counters per summary: estimates are at most N / 2001 low.
-HEAVY_HITTER_COUNTERS = 2000
+# Items the frequent-items sketch keeps count of.
+TRACKED_HOSTS = 8192
 
 
 def approx_distinct_hosts(snapshots: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -50,18 +49,20 @@ def approx_price_quantiles(snapshots: DataFrame, accuracy: int = QUANTILE_ACCURA
     )
 
 
-def approx_heavy_hitter_hosts(
-    snapshots: DataFrame, share: float = 0.01, counters: int = HEAVY_HITTER_COUNTERS
-) -> DataFrame:
+def approx_heavy_hitter_hosts(snapshots: DataFrame, share: float = 0.01, tracked: int = TRACKED_HOSTS) -> DataFrame:
     """Hosts holding at least ``share`` of the rows with a host id, with estimated row counts.
 
-    Estimates are low by at most N / (counters + 1).  The cut-off is lowered by
-    that bound, so every host at or above ``share`` is reported; a host is
-    reported only when its true count is above ``share`` minus twice the bound.
+    A sketch of ``tracked`` items misjudges a count by less than 3.5 N / tracked
+    rows.  The cut-off is lowered by that bound, so every host at or above
+    ``share`` is reported.
     """
-    slack = 1.0 / (counters + 1)
-    found = heavy_hitters(snapshots, "host_id", share - slack, counters)
-    return found.select(F.col("item").alias("host_id"), F.col("estimate").cast("long").alias("rows_estimate"))
+    slack = 3.5 / tracked
+    most = int(1 / (share - slack)) + 1
+    sketch = snapshots.agg(F.expr(f"approx_top_k(host_id, {2 * most}, {tracked})").alias("top"), F.count("host_id").alias("n"))
+    found = sketch.select("n", F.explode("top").alias("host")).where("host.item IS NOT NULL")
+    return found.where(F.col("host.count") >= F.col("n") * (share - slack)).select(
+        F.col("host.item").alias("host_id"), F.col("host.count").cast("long").alias("rows_estimate")
+    )
 
 
 def approx_distinct_hosts_from_tables(spark: SparkSession, base: str) -> DataFrame:

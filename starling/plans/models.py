@@ -181,10 +181,12 @@ def room_type_pipeline(trees: int = 60) -> Pipeline:
     area = StringIndexer(inputCol="area", outputCol="area_ix", handleInvalid="keep")
     label = StringIndexer(inputCol="room_type", outputCol="label", stringOrderType="alphabetAsc",
                           handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=["area_ix", *ROOM_FEATURES_NUMERIC], outputCol="features")
+    # One 0/1 column per area: trees then need no bin per area, however many there are.
+    areas = OneHotEncoder(inputCol="area_ix", outputCol="areas", handleInvalid="keep")
+    assembler = VectorAssembler(inputCols=["areas", *ROOM_FEATURES_NUMERIC], outputCol="features")
     forest = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=trees, maxDepth=8,
-                                    seed=SEED, maxBins=64)
-    return Pipeline(stages=[area, label, assembler, forest])
+                                    seed=SEED)
+    return Pipeline(stages=[area, label, areas, assembler, forest])
 
 
 def standard_rows(frame: DataFrame) -> DataFrame:
@@ -201,7 +203,7 @@ def predict_room_types(model: PipelineModel, frame: DataFrame) -> DataFrame:
     labels = model.stages[1].labels
     scored = model.transform(frame)
     named = IndexToString(inputCol="prediction", outputCol="predicted_room_type", labels=labels).transform(scored)
-    return named.drop("features", "area_ix", "label", "rawPrediction", "probability", "prediction")
+    return named.drop("features", "area_ix", "areas", "label", "rawPrediction", "probability", "prediction")
 
 
 def room_type_imputation(snapshots: DataFrame) -> DataFrame:

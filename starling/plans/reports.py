@@ -379,35 +379,39 @@ def neighbourhood_spelling_variants(snapshots: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Run-to-run comparisons.  Each run's rows are paired with those of the run
-# before it by shifting the run number of one copy by one and grouping, so no
-# self-join of the snapshot table is needed.
+# Run-to-run comparisons.  Every row counts for its own run and, as the state
+# before, for the next one; grouping by run then pairs the two.  So the snapshot
+# table is read once for its rows and once for the short list of runs.
 
-def _with_run_no(frame: DataFrame, snapshots: DataFrame) -> DataFrame:
-    return frame.join(run_index(snapshots), "run_label")
+def _consecutive_runs(snapshots: DataFrame) -> DataFrame:
+    """(run_label, run_no, previous_run) of every run; one small row per run reaches the driver."""
+    labels = [r[0] for r in snapshots.select("run_label").distinct().orderBy("run_label").collect()]
+    rows = [(label, no, labels[no - 1] if no else None) for no, label in enumerate(labels)]
+    return snapshots.sparkSession.createDataFrame(rows, "run_label string, run_no int, previous_run string")
 
 
-def _previous_labels(snapshots: DataFrame) -> DataFrame:
-    idx = run_index(snapshots)
-    return idx.select(
-        "run_label", "run_no",
-        F.lag("run_label").over(Window.orderBy("run_no")).alias("previous_run"),
+def _for_own_and_next_run(frame: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each row twice: with ``run_no`` of its run and ``now`` 1, and of the next run and ``now`` 0."""
+    numbered = frame.join(runs.select("run_label", F.col("run_no").alias("_own")), "run_label")
+    shift = F.explode(F.array(F.lit(0), F.lit(1)))
+    doubled = numbered.withColumn("_shift", shift)
+    return doubled.select("*", (F.col("_own") + F.col("_shift")).alias("run_no"), (1 - F.col("_shift")).alias("now")).drop(
+        "_own", "_shift", "run_label"
     )
 
 
 def listing_churn_per_run(snapshots: DataFrame) -> DataFrame:
-    present = _with_run_no(snapshots.where(F.col("id").isNotNull()).select("run_label", "id").distinct(), snapshots)
-    tagged = present.select("id", "run_no", F.lit(1).alias("_cur"), F.lit(0).alias("_prev")).unionByName(
-        present.select("id", (F.col("run_no") + 1).alias("run_no"), F.lit(0).alias("_cur"), F.lit(1).alias("_prev"))
+    runs = _consecutive_runs(snapshots)
+    present = snapshots.where(F.col("id").isNotNull()).select("run_label", "id").distinct()
+    per_id = _for_own_and_next_run(present, runs).groupBy("run_no", "id").agg(
+        F.max("now").alias("now"), F.min("now").alias("least")
     )
-    per_id = tagged.groupBy("run_no", "id").agg(F.max("_cur").alias("c"), F.max("_prev").alias("p"))
     counts = per_id.groupBy("run_no").agg(
-        F.count_if((F.col("c") == 1) & (F.col("p") == 0)).alias("new_listings"),
-        F.count_if((F.col("c") == 0) & (F.col("p") == 1)).alias("removed_listings"),
-        F.count_if((F.col("c") == 1) & (F.col("p") == 1)).alias("retained_listings"),
+        F.count_if((F.col("now") == 1) & (F.col("least") == 1)).alias("new_listings"),
+        F.count_if(F.col("now") == 0).alias("removed_listings"),
+        F.count_if((F.col("now") == 1) & (F.col("least") == 0)).alias("retained_listings"),
     )
-    labels = _previous_labels(snapshots)
-    return labels.join(counts, "run_no", "left").select(
+    return runs.join(counts, "run_no", "left").select(
         "run_label",
         "previous_run",
         *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("new_listings", "removed_listings", "retained_listings")],
@@ -415,20 +419,15 @@ def listing_churn_per_run(snapshots: DataFrame) -> DataFrame:
 
 
 def price_change_between_runs(snapshots: DataFrame) -> DataFrame:
-    prices = _with_run_no(
-        snapshots.where(F.col("id").isNotNull()).groupBy("run_label", "id").agg(F.max("price").alias("price")),
-        snapshots,
-    )
-    tagged = prices.select("id", "run_no", F.col("price").alias("_new"), F.lit(None).cast("long").alias("_old")).unionByName(
-        prices.select("id", (F.col("run_no") + 1).alias("run_no"), F.lit(None).cast("long").alias("_new"), F.col("price").alias("_old"))
-    )
-    pairs = tagged.groupBy("run_no", "id").agg(F.max("_new").alias("new_price"), F.max("_old").alias("old_price"))
-    changed = pairs.where(
-        F.col("new_price").isNotNull() & F.col("old_price").isNotNull() & (F.col("new_price") != F.col("old_price"))
+    runs = _consecutive_runs(snapshots)
+    prices = snapshots.where(F.col("id").isNotNull()).groupBy("run_label", "id").agg(F.max("price").alias("price"))
+    pairs = _for_own_and_next_run(prices, runs).groupBy("run_no", "id").agg(
+        F.max(F.when(F.col("now") == 1, F.col("price"))).alias("new_price"),
+        F.max(F.when(F.col("now") == 0, F.col("price"))).alias("old_price"),
     )
-    labels = _previous_labels(snapshots)
+    changed = pairs.where(F.col("new_price") != F.col("old_price"))
     pct = F.when(F.col("old_price") != 0, (F.col("new_price") - F.col("old_price")) / F.col("old_price") * 100)
-    return changed.join(labels, "run_no").select(
+    return changed.join(runs, "run_no").select(
         "run_label", "previous_run", "id", "old_price", "new_price", pct.cast("double").alias("pct_change")
     )
 
@@ -436,41 +435,31 @@ def price_change_between_runs(snapshots: DataFrame) -> DataFrame:
 def snapshot_diff(snapshots: DataFrame) -> DataFrame:
     """inserted / deleted / updated ids between each run and the run before it.
 
-    An id's version set is its distinct rows over the 15 attributes.  Each
-    version is tagged as present in run n and, shifted, as present in the
-    previous run of n+1; grouping by (run, id, version) shows versions held
-    by one side only.
+    An id's version set is its distinct rows over the 15 attributes.  Grouping by
+    (run, id, version) shows the versions that only one of two runs holds.
     """
-    versions = _with_run_no(
-        snapshots.where(F.col("id").isNotNull()).select("run_label", "id", *LISTING_ATTRIBUTES).distinct(),
-        snapshots,
-    )
-    cur = versions.select("run_no", "id", *LISTING_ATTRIBUTES, F.lit(1).alias("_c"), F.lit(0).alias("_p"))
-    prev = versions.select(
-        (F.col("run_no") + 1).alias("run_no"), "id", *LISTING_ATTRIBUTES, F.lit(0).alias("_c"), F.lit(1).alias("_p")
-    )
-    per_version = cur.unionByName(prev).groupBy("run_no", "id", *LISTING_ATTRIBUTES).agg(
-        F.max("_c").alias("c"), F.max("_p").alias("p")
+    runs = _consecutive_runs(snapshots)
+    versions = snapshots.where(F.col("id").isNotNull()).select("run_label", "id", *LISTING_ATTRIBUTES).distinct()
+    per_version = _for_own_and_next_run(versions, runs).groupBy("run_no", "id", *LISTING_ATTRIBUTES).agg(
+        F.max("now").alias("now"), F.min("now").alias("least")
     )
     per_id = per_version.groupBy("run_no", "id").agg(
-        F.max("c").alias("in_cur"),
-        F.max("p").alias("in_prev"),
-        F.max(F.when(F.col("c") != F.col("p"), 1).otherwise(0)).alias("mismatch"),
+        F.max("now").alias("now"),
+        F.min("least").alias("least"),
+        F.bool_or(F.col("now") == F.col("least")).alias("mismatch"),
     )
     change = (
-        F.when((F.col("in_cur") == 1) & (F.col("in_prev") == 0), "inserted")
-        .when((F.col("in_cur") == 0) & (F.col("in_prev") == 1), "deleted")
-        .when(F.col("mismatch") == 1, "updated")
+        F.when(F.col("least") == 1, "inserted")
+        .when(F.col("now") == 0, "deleted")
+        .when(F.col("mismatch"), "updated")
     )
-    labels = _previous_labels(snapshots).where(F.col("previous_run").isNotNull())
-    return per_id.join(labels, "run_no").select(
-        "run_label", "previous_run", "id", change.alias("change")
-    ).where(F.col("change").isNotNull())
+    compared = per_id.join(runs.where(F.col("previous_run").isNotNull()), "run_no")
+    return compared.select("run_label", "previous_run", "id", change.alias("change")).where(F.col("change").isNotNull())
 
 
 def listing_lifespan(snapshots: DataFrame) -> DataFrame:
-    present = _with_run_no(snapshots.where(F.col("id").isNotNull()).select("run_label", "id").distinct(), snapshots)
-    per_id = present.groupBy("id").agg(
+    present = snapshots.where(F.col("id").isNotNull()).select("run_label", "id").distinct()
+    per_id = present.join(run_index(snapshots), "run_label").groupBy("id").agg(
         F.min(F.struct("run_no", "run_label")).alias("_first"),
         F.max(F.struct("run_no", "run_label")).alias("_lastseen"),
         F.count(F.lit(1)).alias("runs_present"),

@@ -7,6 +7,8 @@ objects with at least name, height, weight and types.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -68,6 +70,17 @@ def species_refined_per_list(staging: DataFrame) -> DataFrame:
     return distinct_rows(cased)
 
 
+def write_species_refined(staging: DataFrame, folder: str) -> DataFrame:
+    """Write the refined rows of every list to ``folder``, one partition per list, and read them back.
+
+    Partition folders without rows do not exist, so with no rows at all there is
+    still an empty table to read.
+    """
+    refined = species_refined_per_list(staging)
+    refined.hint("rebalance", "list_id").write.partitionBy("list_id").parquet(folder)
+    return staging.sparkSession.read.schema(refined.schema).parquet(folder).select(*refined.columns)
+
+
 def list_responses(spark: SparkSession, base: str, list_id: int | None = None) -> DataFrame:
     responses = tables.species_responses(spark, base)
     chosen = tables.busiest_list(responses) if list_id is None else list_id
@@ -253,40 +266,35 @@ def retry_candidates(responses: DataFrame) -> DataFrame:
     )
 
 
-def merge_species_current(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge one batch of responses into a current table keyed by name.
+def merge_species_current(partial: DataFrame) -> DataFrame:
+    """One row per name from partial rows of :func:`species_current_with_order`.
 
-    ``current`` has the columns of :func:`species_current_with_order`; the
-    hidden ``_latest`` (fetched_at, response_id) of the winning response makes
-    the latest response win whatever order batches arrive in.  Counts add up,
-    so each batch must be merged once: the upsert job keeps a ledger of the
-    lists it has merged and skips a list seen before.
+    The latest response wins whatever order the partial rows come in.
     """
-    both = current.unionByName(species_current_with_order(batch))
-    merged = both.groupBy("name").agg(
+    merged = partial.groupBy("name").agg(
         F.max(F.struct("_latest", "height", "weight", "types")).alias("_w"),
         F.min("first_fetched_at").alias("first_fetched_at"),
         F.max("last_fetched_at").alias("last_fetched_at"),
         F.sum("fetch_count").cast("long").alias("fetch_count"),
     )
     return merged.select(
-        "name", "_w._latest", "_w.height", "_w.weight", "_w.types",
-        "first_fetched_at", "last_fetched_at", "fetch_count",
+        "name", "_w.height", "_w.weight", "_w.types", "first_fetched_at", "last_fetched_at", "fetch_count"
     )
 
 
-def species_current_with_order(responses: DataFrame) -> DataFrame:
-    named = flatten_species(accepted(responses), keep=["fetched_at", "response_id"], strict=False).where(
+def species_current_with_order(responses: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per name, and per value of ``by``: the latest accepted response, first and last fetch, and their number."""
+    named = flatten_species(accepted(responses), keep=[*by, "fetched_at", "response_id"], strict=False).where(
         F.col("name").isNotNull()
     )
-    grouped = named.groupBy("name").agg(
+    grouped = named.groupBy(*by, "name").agg(
         F.max(F.struct(F.struct("fetched_at", "response_id").alias("_latest"), "height", "weight", "types")).alias("_l"),
         F.min("fetched_at").alias("first_fetched_at"),
         F.max("fetched_at").alias("last_fetched_at"),
         F.count(F.lit(1)).alias("fetch_count"),
     )
     return grouped.select(
-        "name", "_l._latest", "_l.height", "_l.weight", "_l.types",
+        *by, "name", "_l._latest", "_l.height", "_l.weight", "_l.types",
         "first_fetched_at", "last_fetched_at", "fetch_count",
     )
 
@@ -296,11 +304,17 @@ def species_current_with_order(responses: DataFrame) -> DataFrame:
 # most recorded responses.
 
 def stg_species_from_tables(spark: SparkSession, base: str) -> DataFrame:
-    """The species staging view of the busiest list, published as a SQL view."""
-    from starling.sources.catalog import publish_view
+    """The species staging view over the loaded rows of the busiest list.
+
+    The view is SQL text over the loaded table's name, so it follows its reloads.
+    """
+    from starling.session import scratch_root
+    from starling.sources.catalog import full_refresh_load, publish_view
 
-    staging_rows(list_responses(spark, base)).createOrReplaceTempView("species_source")
-    return publish_view(spark, "stg_species", "SELECT name, height, weight, types FROM species_source")
+    root = scratch_root(spark, "species-source")
+    source = f"species_source_{root.rsplit('-', 1)[-1]}"
+    full_refresh_load(spark, staging_rows(list_responses(spark, base)), source, root)
+    return publish_view(spark, "stg_species", f"SELECT name, height, weight, types FROM {source}")
 
 
 def species_refined_from_tables(spark: SparkSession, base: str) -> DataFrame:
@@ -308,8 +322,11 @@ def species_refined_from_tables(spark: SparkSession, base: str) -> DataFrame:
 
 
 def species_refined_all_lists_from_tables(spark: SparkSession, base: str) -> DataFrame:
+    """Every list's refined rows, written partitioned by list and read back."""
+    from starling.session import scratch_root
+
     staging = staging_rows(tables.species_responses(spark, base), keep=["list_id"])
-    return species_refined_per_list(staging)
+    return write_species_refined(staging, f"{scratch_root(spark, 'species-refined')}/species_refined")
 
 
 def fetch_key_split_from_tables(spark: SparkSession, base: str) -> DataFrame:

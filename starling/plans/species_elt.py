@@ -4,8 +4,8 @@ A run is a sequence of steps, each of which fully replaces its own target:
 
 1. ``fetch``: one GET per key occurrence of the key string (split at every
    comma, untrimmed); the responses are written once to
-   ``<root>/responses/<run label>/`` so that later steps never request a key
-   again, and the rejected keys (status other than 200) are reported;
+   ``<root>/responses/<run label>/`` so that neither later steps nor a restart
+   request an answered key again, and the rejected keys (status other than 200) are reported;
 2. ``snapshot``: the accepted bodies are flattened strictly (a body that is not
    a JSON object holding name, height, weight and types fails the run here,
    before staging changes) and written as CSV to the run's own raw folder;
@@ -19,6 +19,7 @@ it ends in the same state as one uninterrupted run.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from starling.plans import species
 from starling.schemas import SPECIES_SCHEMA
 from starling.session import scratch_root
-from starling.sources import catalog, rest, snapshots, tables
+from starling.sources import catalog, ledger, rest, snapshots, tables
 
 STEPS = ("fetch", "snapshot", "staging", "refined")
 
@@ -64,6 +65,28 @@ def key_requests(spark: SparkSession, keys: str, url_template: str, list_id: int
     return rest.with_urls(rest.split_keys(lists), url_template)
 
 
+def answered_requests(spark: SparkSession, requests: DataFrame, respond: Responder, folder: str) -> DataFrame:
+    """The responses to ``requests``, asking only for those that ``folder`` has no answer to.
+
+    New responses are added to the folder as one version and recorded when
+    complete.  A request that got no answer is asked again the next time.
+    """
+    versions = ledger.recorded(spark, f"{folder}/_versions")
+    request = ["list_id", "position", "url"]
+    known = None
+    if versions:
+        stored = spark.read.parquet(*[f"{folder}/{v}" for v in versions])
+        known = stored.where(F.col("status") != rest.NO_ANSWER).join(requests.select(*request), request, "left_semi")
+        requests = requests.join(known, request, "left_anti")
+        if requests.isEmpty():
+            return known
+    version = f"v-{uuid.uuid4().hex[:12]}"
+    respond(requests).write.parquet(f"{folder}/{version}")
+    ledger.record(spark, f"{folder}/_versions", {version: "complete"})
+    new = spark.read.parquet(f"{folder}/{version}")
+    return new if known is None else known.unionByName(new)
+
+
 def table_names(database: str) -> dict[str, str]:
     return {"staging": f"{database}.stg_species", "refined": f"{database}.species_refined"}
 
@@ -93,9 +116,7 @@ def run_species_job(
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     names = table_names(database)
 
-    responses_path = f"{root}/responses/{run_label}"
-    respond(key_requests(spark, keys, url_template, list_id)).write.mode("overwrite").parquet(responses_path)
-    stored = spark.read.parquet(responses_path)
+    stored = answered_requests(spark, key_requests(spark, keys, url_template, list_id), respond, f"{root}/responses/{run_label}")
     _, rejected = rest.split_by_status(stored)
     if last < STEPS.index("snapshot"):
         return SpeciesRun(run_label, rejected, None)
@@ -170,46 +191,38 @@ CURRENT_COLUMNS = ["name", "height", "weight", "types", "first_fetched_at", "las
 
 
 def species_current_upsert_job(spark: SparkSession, responses: DataFrame, name: str, root: str) -> DataFrame:
-    """Merge the responses of each fetch list into table ``name``, in fetched_at order.
+    """Merge ``responses`` into the current species table ``name`` and return it.
 
-    Counts add up, so a ledger of merged lists (one row per list, stored in
-    the table's folder) keeps a list from being merged twice.
+    Kept beside the table is one partial row per species and fetch list.  A call
+    makes the partial rows of the lists it is given anew, in one pass, and leaves
+    other lists' as they are; the table is their aggregate.  So a list can be
+    merged again at any time, also with responses that came in since.  Give all
+    responses of a list, not only the latest ones.
     """
-    ledger_path = f"{root.rstrip('/')}/merged_lists"
-    merged: set[int] = set()
-    if spark.catalog.tableExists(name):
-        merged = {r[0] for r in spark.read.parquet(ledger_path).collect()}
-    order = (
-        responses.groupBy("list_id").agg(F.min("fetched_at").alias("_t")).orderBy("_t", "list_id").collect()
-    )
-    current = spark.table(name) if spark.catalog.tableExists(name) else None
-    for row in order:
-        lid = row["list_id"]
-        if lid in merged:
-            continue
-        batch = responses.where(F.col("list_id") == lid)
-        if current is None:
-            built = species.species_current_with_order(batch)
-        else:
-            built = species.merge_species_current(current, batch)
-        current = catalog.materialize_table(spark, built, name, root, str(lid))
-        merged.add(lid)
-        spark.createDataFrame([(m,) for m in sorted(merged)], "list_id long").write.mode("overwrite").parquet(
-            ledger_path
-        )
-    if current is None:
-        raise ValueError("no responses to merge")
-    return current.select(*CURRENT_COLUMNS)
+    root = root.rstrip("/")
+    book = f"{root}/partial/_versions"
+    partial = species.species_current_with_order(responses, ["list_id"])
+    before = ledger.recorded(spark, book).get("partial")
+    if before is not None:
+        lists = responses.select("list_id").distinct()
+        kept = spark.read.parquet(f"{root}/partial/{before}").join(lists, "list_id", "left_anti")
+        partial = kept.unionByName(partial)
+    version = f"v-{uuid.uuid4().hex[:12]}"
+    partial.write.parquet(f"{root}/partial/{version}")
+    ledger.record(spark, book, {"partial": version})
+    merged = species.merge_species_current(spark.read.parquet(f"{root}/partial/{version}"))
+    return catalog.materialize_table(spark, merged.select(*CURRENT_COLUMNS), name, root)
 
 
 def species_current_upsert_from_tables(spark: SparkSession, base: str) -> DataFrame:
-    """Merge every list, then try the whole merge again (a no-op by the ledger)."""
+    """Merge the older half of the lists, then all lists, which includes merging some again."""
     responses = tables.species_responses(spark, base)
     root = scratch_root(spark, "species-current")
     database = f"species_{root.rsplit('-', 1)[-1]}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     name = f"{database}.species_current"
-    species_current_upsert_job(spark, responses, name, root)
+    half = responses.agg(F.percentile_approx("list_id", 0.5)).first()[0]
+    species_current_upsert_job(spark, responses.where(F.col("list_id") <= half), name, root)
     return species_current_upsert_job(spark, responses, name, root)
 
 

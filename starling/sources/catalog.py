@@ -99,14 +99,19 @@ def materialize_table(
 ) -> DataFrame:
     """Rebuild table ``name`` from ``frame``, schema included.
 
-    The rows are written to a new version folder first; the catalog entry is
-    then replaced by one over that folder.
+    The rows are written to a new version folder first.  A table of the same
+    columns then switches to it in one step.  Only where the columns have changed
+    is the catalog entry made anew; its rows are safe in the folder by then.
     """
     path = _version_path(root, name, label)
     frame.write.mode("errorifexists").parquet(path)
-    written = spark.read.parquet(path)
+    columns = [(f.name, f.dataType) for f in spark.read.parquet(path).schema.fields]
+    if _table_exists(spark, name) and [(f.name, f.dataType) for f in spark.table(name).schema.fields] == columns:
+        spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+        return spark.table(name)
     spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
-    _create_external(spark, name, written.schema, path)
+    _create_external(spark, name, frame.schema, path)
     return spark.table(name)
 
 

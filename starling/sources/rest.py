@@ -10,7 +10,9 @@ fetch read twice would request every key twice.
 
 from __future__ import annotations
 
+import http.client
 import urllib.error
+import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
 
@@ -20,6 +22,9 @@ from pyspark.sql import functions as F
 
 from starling.schemas import RESPONSE_SCHEMA
 
+# The status of a request that got no answer at all.
+NO_ANSWER = 0
+
 DEFAULT_URL_TEMPLATE = "https://api.example.test/v2/species/{key}"
 
 
@@ -50,7 +55,12 @@ Transport = Callable[[str], "tuple[int, str | None]"]
 
 
 class HttpTransport:
-    """GET over HTTP with a timeout; any HTTP status is returned, not raised."""
+    """GET over HTTP with a timeout; any HTTP status is returned, not raised.
+
+    A request that gets no answer has the
+    status ``NO_ANSWER`` and the reason as its body, so one bad key or a timeout
+    does not end the run.
+    """
 
     def __init__(self, timeout: float = 10.0):
         self.timeout = timeout
@@ -62,10 +72,22 @@ class HttpTransport:
         except urllib.error.HTTPError as err:
             body = err.read().decode("utf-8", "replace") if err.fp else None
             return err.code, body
+        except (OSError, ValueError, http.client.HTTPException) as err:
+            return NO_ANSWER, str(err)
+
+
+def request_url(url: str, key: str) -> str:
+    """The address to ask: ``url`` with its key percent-encoded, blanks and accents included."""
+    if not key or key not in url:
+        return url
+    head, _, tail = url.rpartition(key)
+    return f"{head}{urllib.parse.quote(key, safe='')}{tail}"
 
 
 def fetch(requests: DataFrame, transport: Transport, partitions: int = 8) -> DataFrame:
-    """Call ``transport(url)`` once per request row and record status and body.
+    """Call the transport once per request row and record status and body.
+
+    The transport gets the URL with the key encoded; the recorded one is as configured.
 
     ``requests`` holds list_id, position, key and url.  The output has the
     columns of ``RESPONSE_SCHEMA``.  Each partition's requests run one after
@@ -75,8 +97,8 @@ def fetch(requests: DataFrame, transport: Transport, partitions: int = 8) -> Dat
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             statuses, bodies = [], []
-            for url in batch["url"]:
-                status, body = transport(url)
+            for url, key in zip(batch["url"], batch["key"]):
+                status, body = transport(request_url(url, key))
                 statuses.append(int(status))
                 bodies.append(body)
             yield batch.assign(status=pd.array(statuses, dtype="int32"), body=bodies)
@@ -89,15 +111,13 @@ def replay(requests: DataFrame, recorded: DataFrame) -> DataFrame:
     """Answer requests from recorded responses of the same (list_id, position).
 
     A recorded response stands for the service only when it was made for the
-    same URL; a request without a matching recording gets no row.
+    same URL.  A request without one gets no answer and stays, with the status
+    ``NO_ANSWER``.
     """
-    answers = recorded.select(
-        "list_id", "position", F.col("url").alias("_url"), "status", "body"
-    )
-    joined = requests.join(answers, ["list_id", "position"])
-    return joined.where(F.col("url") == F.col("_url")).select(
-        "list_id", "position", "key", "url", "status", "body"
-    )
+    answers = recorded.select("list_id", "position", "url", "status", "body")
+    joined = requests.join(answers, ["list_id", "position", "url"], "left")
+    status = F.coalesce("status", F.lit(NO_ANSWER)).alias("status")
+    return joined.select("list_id", "position", "key", "url", status, "body")
 
 
 def split_by_status(responses: DataFrame) -> tuple[DataFrame, DataFrame]:

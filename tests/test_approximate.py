@@ -6,7 +6,6 @@ import math
 
 import pytest
 
-from starling.operators.sketches import heavy_hitters
 from starling.plans import approximate
 from tests.oracle import run_duckdb
 
@@ -74,9 +73,9 @@ def test_heavy_hitter_hosts(spark, data_root, folder):
 def test_heavy_hitters_with_one_hot_key(spark):
     # Made-up values: key 7 holds a third of the rows, the rest are spread thin.
     rows = [(7,)] * 4000 + [(i % 3000 + 100,) for i in range(8000)] + [(None,)] * 50
-    frame = spark.createDataFrame(rows, "v long").repartition(8)
-    got = {r.item: (r.estimate, r.total) for r in heavy_hitters(frame, "v", 0.01, 50).collect()}
+    frame = spark.createDataFrame(rows, "host_id long").repartition(8)
+    found = approximate.approx_heavy_hitter_hosts(frame)
+    got = {r.host_id: r.rows_estimate for r in found.collect()}
     assert set(got) == {7}
-    estimate, total = got[7]
-    assert total == 12000
-    assert 4000 - 12000 / 51 <= estimate <= 4000
+    assert abs(got[7] - 4000) <= 0.001 * 12000
+    assert "Python" not in found._jdf.queryExecution().executedPlan().toString()

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import csv
+import io
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from starling.functions.text import title_case
 from starling.operators.dimensional import number_distributed
 from starling.operators.quality import Rule, check_suite
-from starling.plans import listings
+from starling.operators import dimensional
+from starling.plans import elt, history, listings, species
 from starling.schemas import LISTING_COLUMNS, LISTING_SCHEMA
-from starling.sources import catalog, csv_text, rest, tables
+from starling.sources import catalog, csv_text, rest, snapshots, tables
 
 
 def _row(id_, host_id, host_name, group, hood, room, price, avail):
@@ -93,6 +98,47 @@ def test_csv_fields(spark):
     ]
 
 
+def test_csv_with_carriage_returns_and_another_column_order(spark):
+    # Made-up extracts: the second names its columns in another order and lacks one.
+    bodies = [(1, "id,name,price\r\n1,a,2\r\n\r\n2,\"b\r\nc\",3\r\n"), (2, "price,id\n 4 ,3\n"), (3, "id,name"), (4, "")]
+    frame = csv_text.parse_bodies(spark.createDataFrame(bodies, "file_id long, body string"), ["id", "name", "price"])
+    assert sorted(tuple(r) for r in frame.collect()) == [(1, 1, 1, "a", 2), (1, 2, 2, "b\r\nc", 3), (2, 1, 3, None, 4)]
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan
+
+
+def test_csv_types_are_inferred_from_all_values(spark, tmp_path):
+    # Made-up extracts: b is whole in one file only, c holds text, d has no value at all.
+    bodies = ["a,b,c,d\n1, 2 ,x,NA\n-3,,4,\n", "b,a\n1.5,9223372036854775808\n"]
+    files = spark.createDataFrame(list(enumerate(bodies)), "file_id long, body string")
+    got = {(r.file_id, r.column_name): tuple(r)[2:] for r in csv_text.infer_types(files).collect()}
+    assert got == {
+        (0, "a"): (1, 2, 0, "bigint", "double"), (0, "b"): (2, 1, 1, "bigint", "double"),
+        (0, "c"): (3, 2, 0, "string", "string"), (0, "d"): (4, 0, 2, None, None),
+        (1, "b"): (1, 1, 0, "double", "double"), (1, "a"): (2, 1, 0, "double", "double"),
+    }
+    for i, body in enumerate(bodies):
+        (tmp_path / f"{i}.csv").write_text(body)
+    rows = csv_text.read_csv_files(spark, str(tmp_path))
+    assert dict(rows.dtypes)["a"] == "double" and dict(rows.dtypes)["c"] == "string"
+    assert sorted(r.b for r in rows.where("b IS NOT NULL").collect()) == [1.5, 2.0]
+
+
+@pytest.mark.parametrize("build", [elt.csv_listings_elt_from_tables, elt.elt_rerun_after_stop_from_tables])
+def test_csv_job_facts_hold_the_extracts_rows(spark, data_root, build):
+    fact = build(spark, f"{data_root}/sf0.001")
+    files = tables.listing_csv_files(spark, f"{data_root}/sf0.001")
+    run = files.where(F.col("run_label") == tables.latest_run(files)).collect()
+    want = []
+    for file in run:
+        header, *records = [r for r in csv.reader(io.StringIO(file.body, newline="")) if r]
+        at = {name.strip(): i for i, name in enumerate(header)}
+        for record in records:
+            value = [record[at[c]] for c in ("id", "host_id", "price")]
+            want.append(tuple(None if v in ("", *csv_text.MISSING_TOKENS) else int(float(v)) for v in value))
+    assert sorted(((r.listing_id, r.host_id, r.price) for r in fact.collect()), key=str) == sorted(want, key=str)
+
+
 def test_key_splitting(spark):
     lists = spark.createDataFrame([(1, ""), (2, "a, b,a")], "list_id long, keys string")
     got = [(r.list_id, r.position, r.key) for r in rest.split_keys(lists).orderBy("list_id", "position").collect()]
@@ -119,12 +165,96 @@ def test_loading_twice_equals_loading_once_and_a_failed_load_keeps_rows(spark, s
     assert sorted(map(tuple, spark.table(name).collect()), key=str) == once
 
 
-def test_fact_joins_are_broadcast_and_run_without_python(spark, data_root):
-    fact = listings.fact_listings_from_tables(spark, f"{data_root}/sf0.001")
-    fact.write.format("noop").mode("overwrite").save()
-    plan = fact._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("BroadcastHashJoin") == 2
-    assert "Python" not in plan and "ArrowEval" not in plan
+def _assert_keys_name_their_own_rows(snapshots, fact, locations, room_types):
+    """Joined back to the dimensions, the fact holds the snapshot rows: same areas and room types, as often."""
+    run = ["run_label"] if "run_label" in fact.columns else []
+    named = fact.join(locations, [*run, "location_id"], "left").join(room_types, [*run, "room_type_id"], "left")
+    columns = [*run, "listing_id", "host_id", "neighbourhood_group", "neighbourhood", "room_type", "price", "last_review"]
+    area_known = F.col("neighbourhood_group").isNotNull() & F.col("neighbourhood").isNotNull()
+    rows = snapshots.withColumn("listing_id", F.col("id"))
+    # A NULL in either part of the area matches nothing.
+    for part in ("neighbourhood_group", "neighbourhood"):
+        rows = rows.withColumn(f"_{part}", F.when(area_known, F.col(part)))
+    rows = rows.drop("neighbourhood_group", "neighbourhood").withColumnsRenamed(
+        {"_neighbourhood_group": "neighbourhood_group", "_neighbourhood": "neighbourhood"}
+    )
+    got, want = named.select(*columns), rows.select(*columns)
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_fact_keys_lead_back_to_the_rows_own_values(spark, data_root, folder):
+    staging = listings.latest_staging(spark, f"{data_root}/{folder}")
+    marts = listings.star_schema(staging)
+    _assert_keys_name_their_own_rows(staging, marts["fact_listings"], marts["dim_location"], marts["dim_room_type"])
+
+
+@pytest.mark.parametrize("build", [history.star_schema_per_run_from_tables, history.fact_partition_overwrite_from_tables])
+def test_per_run_fact_keys_lead_back_to_the_rows_own_values(spark, data_root, build):
+    snapshots = tables.listing_snapshots(spark, f"{data_root}/odd")
+    fact = build(spark, f"{data_root}/odd")
+    _assert_keys_name_their_own_rows(snapshots, fact, history.run_locations(snapshots), history.run_room_types(snapshots))
+
+
+def test_fact_rows_are_not_shuffled(spark, data_root):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    try:
+        for fact in (
+            listings.fact_listings_from_tables(spark, f"{data_root}/sf0.001"),
+            history.star_schema_per_run(tables.listing_snapshots(spark, f"{data_root}/sf0.001"))["fact_listings"],
+        ):
+            plan = fact._jdf.queryExecution().executedPlan().toString()
+            assert plan.count("BroadcastHashJoin") == 2
+            assert "hashpartitioning" not in plan and "Python" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_a_dimension_too_large_to_broadcast_is_joined_all_the_same(spark, staging, monkeypatch):
+    small = listings.star_schema(staging)["fact_listings"]
+    monkeypatch.setattr(dimensional, "SMALL_DIMENSION", 1)
+    large = listings.star_schema(staging)["fact_listings"]
+    assert sorted(map(tuple, large.collect()), key=str) == sorted(map(tuple, small.collect()), key=str)
+
+
+def _failing(frame):
+    """The rows of ``frame``, of which the last cannot be written."""
+    return frame.withColumn("price", F.when(F.col("id").isNull(), F.raise_error(F.lit("disk full")).cast("long")).otherwise(F.col("price")))
+
+
+def test_writes_that_fail_part_way_keep_the_old_rows(spark, staging, scratch):
+    spark.sql("CREATE DATABASE IF NOT EXISTS interrupted")
+    root = f"{scratch}/interrupted"
+    before = sorted(map(tuple, staging.collect()), key=str)
+    for load in (catalog.full_refresh_load, catalog.materialize_table):
+        name = f"interrupted.{load.__name__}"
+        load(spark, staging, name, root)
+        with pytest.raises(Exception, match="disk full"):
+            load(spark, _failing(staging.repartition(4)), name, root)
+        assert sorted(map(tuple, spark.table(name).collect()), key=str) == before
+    snapshots.write_snapshot(staging, root, "raw", "r1")
+    with pytest.raises(Exception, match="disk full"):
+        snapshots.write_snapshot(_failing(staging.repartition(4)), root, "raw", "r1")
+    assert sorted(map(tuple, snapshots.read_snapshot(spark, root, "raw", "r1", LISTING_SCHEMA).collect()), key=str) == before
+
+
+def test_staging_view_shows_a_reloaded_source(spark, staging, scratch):
+    base = f"{scratch}/reloaded"
+    rows = staging.withColumn("run_label", F.lit("r1"))
+    rows.write.parquet(f"{base}/listing_snapshots.parquet")
+    view = listings.stg_listings_from_tables(spark, base)
+    assert view.count() == staging.count()
+    rows.limit(2).withColumn("run_label", F.lit("r2")).write.mode("overwrite").parquet(f"{base}/listing_snapshots.parquet")
+    assert spark.table("stg_listings").count() == 2
+
+
+def test_refined_species_are_written_by_list(spark, data_root, scratch):
+    staging = species.staging_rows(tables.species_responses(spark, f"{data_root}/sf0.001"), keep=["list_id"])
+    folder = f"{scratch}/refined"
+    refined = species.write_species_refined(staging, folder)
+    lists = {r[0] for r in refined.select("list_id").distinct().collect()}
+    assert {int(name.partition("=")[2]) for name in os.listdir(folder) if name.startswith("list_id=")} == lists
 
 
 def test_run_filter_reaches_the_scan(spark, data_root):

@@ -9,6 +9,8 @@ import tempfile
 import pytest
 
 from starling.plans import species_elt
+from starling.sources import rest, tables
+from tests.oracle import assert_same
 
 TEMPLATE = "http://species.invalid/{key}"
 
@@ -91,3 +93,40 @@ def test_restart_after_each_step_ends_like_one_run(spark, scratch):
     result, _ = run_job(spark, root, "alpha,beta,beta", BODIES, "20250101_000000", database)
     assert spark.table(f"{database}.stg_species").count() == 3
     assert result.refined.count() == 2
+
+
+def test_restart_requests_only_what_has_no_answer(spark, scratch):
+    root = tempfile.mkdtemp(prefix="species-", dir=scratch)
+    keys = "alpha, beta,élan"
+    _, calls = run_job(spark, root, keys, BODIES, "r1", "species_again", until="fetch")
+    assert sorted(calls) == sorted(TEMPLATE.format(key=k) for k in ("alpha", "%20beta", "%C3%A9lan"))
+    result, calls = run_job(spark, root, keys, BODIES, "r1", "species_again")
+    assert calls == []
+    assert sorted((r.key, r.status) for r in result.rejected.collect()) == [(" beta", 404), ("élan", 404)]
+
+
+def test_a_failed_connection_is_a_rejected_key(spark):
+    # No name ends in .invalid, so these made-up requests cannot connect.
+    requests = rest.with_urls(rest.split_keys(spark.createDataFrame([(1, "a b,ü")], "list_id long, keys string")), TEMPLATE)
+    responses = rest.fetch(requests, rest.HttpTransport(timeout=2), 1)
+    accepted, rejected = rest.split_by_status(responses.checkpoint())
+    assert accepted.isEmpty()
+    assert sorted(tuple(r) for r in rejected.collect()) == [(1, 0, "a b", rest.NO_ANSWER), (1, 1, "ü", rest.NO_ANSWER)]
+
+
+def test_unrecorded_requests_stay_in_a_replay(spark):
+    requests = rest.with_urls(rest.split_keys(spark.createDataFrame([(1, "a,b")], "list_id long, keys string")), TEMPLATE)
+    recorded = requests.where("key = 'a'").selectExpr("*", "200 AS status", "'{}' AS body")
+    got = {r.key: r.status for r in rest.replay(requests, recorded).collect()}
+    assert got == {"a": 200, "b": rest.NO_ANSWER}
+
+
+def test_late_responses_of_a_merged_list_are_counted(spark, data_root, scratch):
+    data_dir = f"{data_root}/sf0.001"
+    responses = tables.species_responses(spark, data_dir)
+    spark.sql("CREATE DATABASE IF NOT EXISTS species_late")
+    root = tempfile.mkdtemp(prefix="species-", dir=scratch)
+    species_elt.species_current_upsert_job(spark, responses.where("position % 2 = 0"), "species_late.now", root)
+    for _ in range(2):
+        current = species_elt.species_current_upsert_job(spark, responses, "species_late.now", root)
+        assert_same(current, data_dir, species_elt.SPECIES_CURRENT_UPSERT_SQL)
