@@ -34,6 +34,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 COORDINATES = 250
 BANDS, BAND_ROWS = 25, 5  # two documents of similarity 0.8 miss each other in all bands once in 20,000 times
+UNSURE = 0.12  # more than four standard errors of a similarity estimated from 250 coordinates
 TEXTS_AT_ONCE = 500
 BUCKET_PART = 2000
 SIGNATURES = "doc_id long, copy binary, signature binary, bands array<long>"
@@ -150,17 +151,47 @@ def candidate_pairs(signed: DataFrame) -> DataFrame:
     return pairs.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
 
 
-def similar_pairs(pairs: DataFrame, signed: DataFrame, similarity: float) -> DataFrame:
-    """The pairs whose signatures agree on at least the share ``similarity`` of coordinates."""
+def estimated_pairs(pairs: DataFrame, signed: DataFrame, least: float) -> DataFrame:
+    """The pairs whose signatures suggest a similarity of at least ``least``, with that estimate."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x, y = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(-1, COORDINATES) for c in ("x", "y"))
             share = ((x == y).mean(axis=1) - 1 / 256) / (1 - 1 / 256)  # less what bytes agree on by chance
-            yield batch.select(["a", "b"]).filter(pa.array(share >= similarity))
+            found = pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(share)], ["a", "b", "estimate"])
+            yield found.filter(pa.array(share >= least))
 
     x = signed.select(F.col("doc_id").alias("a"), F.col("signature").alias("x"))
     y = signed.select(F.col("doc_id").alias("b"), F.col("signature").alias("y"))
+    joined = pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y")
+    return joined.mapInArrow(compare, "a long, b long, estimate double")
+
+
+def similar_pairs(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) whose documents share at least ``similarity`` of their runs of words, counted exactly."""
+
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            runs = []
+            for texts in blocks(batch["text"].to_pylist()):
+                elements, first = shingles([t.encode() for t in texts])
+                runs += [np.unique(elements[i:j]).tobytes() for i, j in zip(first, first[1:])]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(runs, pa.binary())], ["doc_id", "runs"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            close = []
+            for x, y in zip(batch["x"], batch["y"]):
+                x, y = (np.frombuffer(runs.as_py(), np.uint64) for runs in (x, y))
+                both = len(np.intersect1d(x, y, assume_unique=True))
+                close.append(both >= similarity * (len(x) + len(y) - both))
+            yield batch.select(["a", "b"]).filter(pa.array(close, pa.bool_()))
+
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    named = docs.selectExpr("bigint(doc_id) doc_id", "text").join(wanted, "doc_id", "left_semi")
+    runs = stored(named.mapInArrow(collect, "doc_id long, runs binary"), "word-runs")
+    x = runs.select(F.col("doc_id").alias("a"), F.col("runs").alias("x"))
+    y = runs.select(F.col("doc_id").alias("b"), F.col("runs").alias("y"))
     return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
 
 
@@ -174,7 +205,9 @@ def group_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     signed = stored(sign_documents(docs), "signatures")
     copies = signed.groupBy("copy").agg(F.min_by(F.struct("doc_id", "signature", "bands"), "doc_id").alias("one"))
     distinct = stored(copies.select("copy", "one.*"), "distinct-texts")
-    links = similar_pairs(candidate_pairs(distinct), distinct, similarity)
+    pairs = stored(estimated_pairs(candidate_pairs(distinct), distinct, similarity - UNSURE), "pairs")
+    sure = F.col("estimate") >= similarity + UNSURE
+    links = pairs.where(sure).select("a", "b").unionAll(similar_pairs(pairs.where(~sure), docs, similarity))
     same = signed.select("doc_id", "copy").join(distinct.select("copy", F.col("doc_id").alias("first")), "copy")
     repeated = same.where("doc_id <> first").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
     groups = linked_components(stored(links.unionAll(repeated), "links"), "a", "b")
