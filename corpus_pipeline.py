@@ -35,10 +35,9 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out passages that stand in an earlier document, and documents of which nothing is left."""
-    cleaned = remove_repeated_passages(docs).where("n_removed > 0").select("doc_id", F.col("text").alias("kept"))
-    changed = docs.join(cleaned, "doc_id", "left")
-    text = F.coalesce("kept", "text")
-    result = changed.withColumn("text", text).where("kept IS NULL OR kept <> ''")
+    others = [c for c in docs.columns if c != "text"]
+    cleaned = remove_repeated_passages(docs, keep=others, tidy=False).where("n_removed < n_words OR n_words = 0")
+    result = cleaned.select("other.*", "text")
     return result.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 

@@ -19,7 +19,7 @@ that can know it:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -212,10 +212,10 @@ def _read_shards(batches: Iterator[pa.RecordBatch], most_states: int) -> Iterato
         yield findings([])
 
 
-def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _remove(batches: Iterator[pa.RecordBatch], tidy: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
-        for doc_id, text, spans in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "spans"))):
+        for text, spans in zip(batch["text"].to_pylist(), batch["spans"].to_pylist()):
             words = find_words([(text or "").encode()])
             total = len(words.start)
             change = np.zeros(total + 1, np.int64)
@@ -223,6 +223,9 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 change[min(span["start"], total)] += 1
                 change[min(span["end"], total)] -= 1
             kept = np.cumsum(change)[:total] == 0
+            if not tidy and kept.all():
+                rows.append((total, 0, text))
+                continue
             # Keep the bytes of kept words and one blank behind each.
             inside = np.zeros(len(words.data) + 1, np.int8)
             inside[words.start[kept]] = 1
@@ -230,21 +233,26 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             data = words.data.copy()
             data[words.end] = 32
             cleaned = data[np.cumsum(inside[:-1], dtype=np.int8) > 0].tobytes()[:-1].decode()
-            rows.append((doc_id, total, total - int(kept.sum()), cleaned))
-        columns = zip(*rows) if rows else [[]] * 4
-        types = [pa.int64(), pa.int64(), pa.int64(), pa.string()]
-        arrays = [pa.array(c, t) for c, t in zip(columns, types)]
-        yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "n_words", "n_removed", "text"])
+            rows.append((total, total - int(kept.sum()), cleaned))
+        columns = zip(*rows) if rows else [[]] * 3
+        arrays = [pa.array(c, t) for c, t in zip(columns, [pa.int64(), pa.int64(), pa.string()])]
+        names = ["doc_id", "n_words", "n_removed", "text", "other"]
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], *arrays, batch["other"]], names)
 
 
 def remove_repeated_passages(
-    docs: DataFrame, part_passages: int = PART_PASSAGES, shard_states: int = SHARD_STATES
+    docs: DataFrame,
+    part_passages: int = PART_PASSAGES,
+    shard_states: int = SHARD_STATES,
+    keep: Sequence[str] = ("doc_id",),
+    tidy: bool = True,
 ) -> DataFrame:
     """Every document without the words that stand in a window of 20 found earlier in the corpus.
 
     Earlier means in a document of smaller id, or further up in the same one.
     Returns ``doc_id``, ``n_words``, ``n_removed`` and ``text``, the kept words
-    with single blanks.  Words are separated by ASCII white space; a null text
+    with single blanks, and ``other``, a struct of the columns in ``keep``.  Texts
+    that lose nothing stay as they are unless ``tidy`` is set.  Words are separated by ASCII white space; a null text
     has none.  Rows without an id are kept whole.  An id must name one text: rows
     delivered twice count as one document and each get its result.
 
@@ -252,7 +260,7 @@ def remove_repeated_passages(
     and an automaton of more than ``shard_states`` states makes way for a new one.
     Neither changes the result.
     """
-    texts = docs.selectExpr("bigint(doc_id) doc_id", "text")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.struct(*keep).alias("other"))
     named = texts.where("doc_id IS NOT NULL AND text IS NOT NULL")
     found = stored(named.mapInArrow(_find_anchors, "doc_id long, anchor long"), "anchors")
     again = found.groupBy("anchor").agg(F.min("doc_id").alias("home"), F.count("*").alias("n")).where("n > 1")
@@ -268,7 +276,8 @@ def remove_repeated_passages(
     later = new.join(first, "window").where(F.struct("doc_id", "start") != F.col("first"))
     spans = findings.where("window IS NULL").unionByName(later.select(*findings.columns))
     by_document = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    return texts.join(by_document, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(_remove, CLEANED)
+    marked = texts.join(by_document, "doc_id", "left").select("doc_id", "text", "other", "spans")
+    return marked.mapInArrow(lambda rows: _remove(rows, tidy), f"{CLEANED}, other {texts.schema['other'].dataType.simpleString()}")
 
 
 def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
