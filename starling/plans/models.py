@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling.operators.graph import connected_components
+from starling.session import checkpoint_dir
 from starling.sources import tables
 from starling.streaming.listings import newest_rows
 
@@ -156,7 +157,8 @@ def predict_prices(model: PipelineModel, frame: DataFrame) -> DataFrame:
 
 def listing_price_model(snapshots: DataFrame) -> DataFrame:
     """Fit on the latest row of every listing with a positive price; predict for every listing."""
-    frame = _price_frame(latest_listings(snapshots))
+    checkpoint_dir(snapshots.sparkSession)
+    frame = _price_frame(latest_listings(snapshots)).checkpoint()  # every fitting stage reads it
     return predict_prices(fit_price_model(frame), frame)
 
 
@@ -212,8 +214,8 @@ def room_type_imputation(snapshots: DataFrame) -> DataFrame:
     A standard room type is kept; a NULL or irregular one (other case, extra
     spaces, unknown text) is replaced by the classifier's prediction.
     """
-    listings = latest_listings(snapshots)
-    frame = _room_frame(listings)
+    checkpoint_dir(snapshots.sparkSession)
+    frame = _room_frame(latest_listings(snapshots)).checkpoint()  # every fitting stage reads it
     scored = predict_room_types(fit_room_type_model(frame), frame)
     standard = F.col("room_type").isin(STANDARD_ROOM_TYPES)
     return scored.select(

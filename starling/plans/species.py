@@ -90,21 +90,20 @@ def list_responses(spark: SparkSession, base: str, list_id: int | None = None) -
 # ---------------------------------------------------------------------------
 # Latest accepted response per species.
 
-def latest_bodies(responses: DataFrame) -> DataFrame:
-    """(name, fetched_at, response_id, body) of each species' latest accepted response.
+def latest_values(responses: DataFrame, schema: T.StructType) -> DataFrame:
+    """(name, value) of each species' latest accepted response; value is the body's one field in ``schema``.
 
     The species is the body's name; the latest response has the greatest
-    fetched_at, ties to the greatest response_id.  ``max`` over a struct is a
-    partial aggregate, so each map task keeps one body per name before the
-    shuffle.
+    fetched_at, ties to the greatest response_id.  Only the wanted field leaves
+    the map side, not bodies of several kilobytes, and only one per name and task.
     """
+    field = schema.fieldNames()[0]
     named = accepted(responses).select(
-        F.get_json_object("body", "$.name").alias("name"), "fetched_at", "response_id", "body"
+        F.get_json_object("body", "$.name").alias("name"), "fetched_at", "response_id",
+        F.from_json("body", schema)[field].alias("value"),
     ).where(F.col("name").isNotNull())
-    latest = named.groupBy("name").agg(
-        F.max(F.struct("fetched_at", "response_id", "body")).alias("_l")
-    )
-    return latest.select("name", "_l.fetched_at", "_l.response_id", "_l.body")
+    latest = named.groupBy("name").agg(F.max_by("value", F.struct("fetched_at", "response_id")).alias("value"))
+    return latest.select("name", "value")
 
 
 _TYPES = T.StructType([T.StructField("types", T.ArrayType(T.StructType([
@@ -113,12 +112,12 @@ _TYPES = T.StructType([T.StructField("types", T.ArrayType(T.StructType([
 
 def species_type_counts(responses: DataFrame) -> DataFrame:
     """(type_name, species): distinct species holding each type, by latest response."""
-    latest = latest_bodies(responses)
+    latest = latest_values(responses, _TYPES)
     types = latest.select(
         "name",
         F.explode(
             F.array_distinct(
-                F.transform(F.from_json("body", _TYPES)["types"], lambda t: t["type"]["name"])
+                F.transform("value", lambda t: t["type"]["name"])
             )
         ).alias("type_name"),
     )
@@ -131,12 +130,12 @@ def species_type_pairs(responses: DataFrame) -> DataFrame:
     A species holds a handful of types, so its pairs come from a self-product
     of that small array, never from a join across species.
     """
-    latest = latest_bodies(responses)
+    latest = latest_values(responses, _TYPES)
     names = latest.select(
         "name",
         F.array_sort(
             F.array_distinct(
-                F.transform(F.from_json("body", _TYPES)["types"], lambda t: t["type"]["name"])
+                F.transform("value", lambda t: t["type"]["name"])
             )
         ).alias("t"),
     )
@@ -174,7 +173,7 @@ STAT_COLUMNS = {
 
 def species_stats_wide(responses: DataFrame) -> DataFrame:
     """One row per species: the six base stats of its latest response and their total."""
-    latest = latest_bodies(responses).select("name", F.from_json("body", _STATS)["stats"].alias("s"))
+    latest = latest_values(responses, _STATS).select("name", F.col("value").alias("s"))
 
     def stat(stat_name: str):
         first = F.get(F.filter("s", lambda e: e["stat"]["name"] == stat_name), 0)["base_stat"]
@@ -195,7 +194,7 @@ _MOVES = T.StructType([T.StructField("moves", T.ArrayType(T.StructType([
 
 def species_moves_explode(responses: DataFrame) -> DataFrame:
     """One row per element of the latest response's moves array, in order."""
-    latest = latest_bodies(responses).select("name", F.from_json("body", _MOVES)["moves"].alias("m"))
+    latest = latest_values(responses, _MOVES).select("name", F.col("value").alias("m"))
     return latest.select("name", F.posexplode("m").alias("move_index", "mv")).select(
         "name",
         F.col("move_index").cast("int"),

@@ -23,7 +23,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starling.plans import species
@@ -184,6 +184,60 @@ def species_fetch_from_tables(spark: SparkSession, base: str) -> DataFrame:
     return rest.replay(requests, tables.species_responses(spark, base))
 
 
+# ---------------------------------------------------------------------------
+# Fetches that ask only for what no earlier one has answered.
+
+def missing_answers(lists: DataFrame, responses: DataFrame, template: str = rest.DEFAULT_URL_TEMPLATE) -> DataFrame:
+    """Per list and distinct key: the latest accepted answer stored before the list was made, or the address to ask.
+
+    Lists and answers of a key are put in order of time, and each list takes the
+    last answer before it, so a key in many lists is not joined with every answer.
+    """
+    keys = rest.split_keys(lists, keep=["list_id", "created_at"]).groupBy("list_id", "created_at", "key").agg(
+        F.count("*").alias("occurrences")
+    )
+    answer = F.struct("fetched_at", "response_id")
+    asked = keys.select("key", F.col("created_at").alias("_at"), F.lit(0).alias("_kind"), "list_id", "occurrences",
+                        F.lit(None).cast("struct<fetched_at:timestamp_ntz,response_id:bigint>").alias("_answer"))
+    answered = responses.where(F.col("status") == 200).select(
+        "key", F.col("fetched_at").alias("_at"), F.lit(1).alias("_kind"), F.lit(None).cast("long").alias("list_id"),
+        F.lit(None).cast("long").alias("occurrences"), answer.alias("_answer"),
+    )
+    before = Window.partitionBy("key").orderBy("_at", "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    latest = asked.unionByName(answered).withColumn("_latest", F.max("_answer").over(before)).where("_kind = 0")
+    encoded = F.url_encode("key")
+    for form, plain in (("+", "%20"), ("*", "%2A"), ("%7E", "~")):  # where forms and addresses differ
+        encoded = F.replace(encoded, F.lit(form), F.lit(plain))
+    head, _, tail = template.partition("{key}")
+    return latest.select(
+        "list_id", "key", "occurrences", F.col("_latest.response_id").alias("response_id"),
+        F.when(F.col("_latest").isNull(), F.concat(F.lit(head), encoded, F.lit(tail))).alias("request_url"),
+    )
+
+
+def species_incremental_fetch_job(
+    spark: SparkSession, lists: DataFrame, responses: DataFrame, respond: Responder, folder: str
+) -> DataFrame:
+    """Ask once for each key that a list lacks an answer to, keep the answers in ``folder``, and return the report.
+
+    A request that fails is kept as a rejected key, and a restart asks only for
+    what has no answer yet.
+    """
+    report = missing_answers(lists, responses)
+    missing = report.where("request_url IS NOT NULL").select("list_id", "key")
+    keys = rest.split_keys(lists).groupBy("list_id", "key").agg(F.min("position").alias("position"))
+    requests = rest.with_urls(keys.join(missing, ["list_id", "key"], "left_semi"))
+    answered_requests(spark, requests.select("list_id", "position", "key", "url"), respond, folder)
+    return report
+
+
+def species_incremental_fetch_from_tables(spark: SparkSession, base: str) -> DataFrame:
+    responses = tables.species_responses(spark, base)
+    folder = f"{scratch_root(spark, 'incremental-fetch')}/responses"
+    lists = tables.fetch_lists(spark, base)
+    return species_incremental_fetch_job(spark, lists, responses, recorded_responder(responses), folder)
+
+
 # ---------------------------------------------------------------------------
 # Current species table merged from every fetch run.
 
@@ -248,3 +302,17 @@ ranked AS (
 SELECT name, height, weight, types, first_fetched_at, last_fetched_at, CAST(fetch_count AS BIGINT) AS fetch_count
 FROM ranked WHERE rn = 1
 """
+
+SPECIES_INCREMENTAL_FETCH_SQL = """
+WITH keys AS (
+  SELECT list_id, created_at, key, count(*) AS occurrences
+  FROM (SELECT list_id, created_at, unnest(string_split(keys, ',')) AS key FROM fetch_lists WHERE keys <> '')
+  GROUP BY ALL),
+answers AS (
+  SELECT k.list_id, k.key, k.occurrences, arg_max(r.response_id, (r.fetched_at, r.response_id)) AS response_id
+  FROM keys k LEFT JOIN species_responses r ON r.key = k.key AND r.status = 200 AND r.fetched_at < k.created_at
+  GROUP BY ALL)
+SELECT list_id, key, occurrences, response_id,
+       CASE WHEN response_id IS NULL THEN 'https://api.example.test/v2/species/' || url_encode(key) END AS request_url
+FROM answers
+"""

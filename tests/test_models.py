@@ -21,6 +21,24 @@ def test_components_follow_chains_and_stars(spark):
     assert got == {1: (1, 4), 2: (1, 4), 3: (1, 4), 4: (1, 4), 5: (5, 3), 6: (5, 3), 7: (5, 3), 8: (8, 1)}
 
 
+def test_a_long_chain_is_one_component(spark):
+    # Made-up hosts in a row, each sharing one item with the next, with shuffled ids.
+    ids = [(i * 379) % 1000 for i in range(1000)]
+    edges = [(ids[i + k], i) for i in range(999) for k in (0, 1)]
+    found = connected_components(spark.createDataFrame(edges, "node long, item long"), "node", "item").collect()
+    assert len(found) == 1000 and {(r.component, r.component_size) for r in found} == {(0, 1000)}
+
+
+def test_room_types_can_be_learned_over_hundreds_of_areas(spark):
+    # Made-up listings: 500 areas, and room types that follow from the price.
+    rows = [(i, "r1", ["Private room", "Entire home/apt"][i % 2], f"area {i % 500}", 50.0 + 200 * (i % 2)) for i in range(2000)]
+    frame = spark.createDataFrame(rows, "id long, run_label string, room_type string, area string, price double")
+    for column in models.ROOM_FEATURES_NUMERIC[1:]:
+        frame = frame.withColumn(column, F.lit(1.0))
+    found = models.predict_room_types(models.fit_room_type_model(frame, trees=10), frame)
+    assert found.where("room_type <> predicted_room_type").count() < 20
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
 def test_geo_clusters_assign_each_listing_to_its_nearest_centroid(spark, data_root, folder):
     snapshots = tables.listing_snapshots(spark, f"{data_root}/{folder}")
