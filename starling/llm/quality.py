@@ -32,6 +32,12 @@ for number, signs in enumerate(SIGNS):
 CLASS[128:] = len(SIGNS) + 1
 CLASSES = len(SIGNS) + 2
 
+# A short text says little about its shares.  So that much ordinary text is added to each one:
+# signs with the usual shares of the classes above, and different words of the usual length and spread.
+USUAL_SIGNS = 100
+USUAL_SHARES = np.array([0.76, 0.02, 0.005, 0.03, 0.001, 0.15, 0.006, 0.005, 0.02])
+USUAL_WORDS, USUAL_LENGTH, USUAL_SPREAD = 20, 5.5, 3.0
+
 
 def statistics(texts: list[str]) -> np.ndarray:
     """One row of statistics per text; an empty text has those of no signs at all."""
@@ -52,18 +58,17 @@ def statistics(texts: list[str]) -> np.ndarray:
     new[1:] = (hashes[order][1:] != hashes[order][:-1]) | (owner[order][1:] != owner[order][:-1])
     different = np.bincount(owner[order][new], minlength=len(texts))
     length = (words.end - words.start).astype(float)
-    mean = np.bincount(owner, length, len(texts)) / np.maximum(n, 1)
-    spread = np.sqrt(np.bincount(owner, (length - mean[owner]) ** 2, len(texts)) / np.maximum(n, 1))
+    total = np.bincount(owner, length, len(texts))
+    apart = np.bincount(owner, (length - (total / np.maximum(n, 1))[owner]) ** 2, len(texts))
     lines = [t.split("\n") for t in texts]
     again = np.array([1 - len(set(x)) / len(x) for x in lines])
-    rate = np.log((counts + 0.5) / (size + 1)[:, None])
     return np.c_[
-        rate,
-        np.log1p(mean),
-        np.log1p(spread),
+        np.log((counts + USUAL_SIGNS * USUAL_SHARES) / (size + USUAL_SIGNS * USUAL_SHARES.sum())[:, None]),
+        np.log((total + USUAL_WORDS * USUAL_LENGTH) / (n + USUAL_WORDS)),
+        np.log((apart + USUAL_WORDS * USUAL_SPREAD**2) / (n + USUAL_WORDS)) / 2,
         np.log1p(n),
-        np.log((different + 1) / (n + 1)),
-        again,
+        np.log((different + USUAL_WORDS) / (n + USUAL_WORDS)),
+        np.log(again + 0.1),
     ]
 
 
