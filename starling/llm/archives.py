@@ -23,7 +23,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starling.llm.storage import stored
+from starling.llm.storage import stored, with_likely
 from starling.session import scratch_root
 from starling.sources.tables import read_table
 
@@ -84,6 +84,7 @@ def write_archives(pages: DataFrame, folder: str) -> None:
         .where("copies > 1 AND original IS NOT NULL")
         .drop("copies")
     )
+    originals = stored(originals, "repeated-payloads")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -92,8 +93,12 @@ def write_archives(pages: DataFrame, folder: str) -> None:
                 record = _record(row["page_id"], row["url"], row["html"], row["digest"], original, date)
                 yield pa.RecordBatch.from_arrays([pa.array([_gzip(record)], pa.binary())], ["record"])
 
+    # Only pages whose payload may occur again need the join; the others' html stays where it is read.
+    marked = with_likely(rows, originals, "digest", "repeated")
+    repeated = marked.where("repeated").drop("repeated").join(originals, "digest", "left")
+    single = marked.where("NOT repeated").drop("repeated").withColumn("original", F.lit(None).cast("long"))
     (
-        rows.join(originals.hint("merge"), "digest", "left")
+        repeated.unionByName(single)
         .mapInArrow(write, "record binary")
         .select(F.col("record").cast("string"))
         .write.option("encoding", "ISO-8859-1")
@@ -233,7 +238,7 @@ def read_captures(spark: SparkSession, archives: str, index: DataFrame) -> DataF
     by_file = spans.groupBy("file").agg(F.collect_list(F.struct("offset", "length")).alias("spans"))
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(archives)
     contents = files.select(F.element_at(F.split("path", "/"), -1).alias("file"), "content")
-    return contents.join(by_file.hint("merge"), "file").select("content", "spans").mapInArrow(cut, RECORDS)
+    return contents.join(by_file, "file").select("content", "spans").mapInArrow(cut, RECORDS)
 
 
 def archived_pages(spark: SparkSession, base: str) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from starling.llm.storage import stored
+from starling.llm.storage import stored, with_likely
 from starling.llm.words import blocks, find_words, mixed, ragged_index, span_hashes, word_hashes
 from starling.operators.graph import linked_components
 from starling.sources.tables import read_table
@@ -37,7 +37,6 @@ BANDS, BAND_ROWS = 25, 5  # two documents of similarity 0.8 miss each other in a
 UNSURE = 0.12  # more than four standard errors of a similarity estimated from 250 coordinates
 TEXTS_AT_ONCE = 500
 BUCKET_PART = 2000
-FILTER_WORDS = 1 << 17
 SIGNATURES = "doc_id long, copy binary, signature binary, bands array<long>"
 
 
@@ -168,21 +167,6 @@ def estimated_pairs(pairs: DataFrame, signed: DataFrame, least: float) -> DataFr
     return joined.mapInArrow(compare, "a long, b long, estimate double")
 
 
-def likely_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows whose ``doc_id`` may be in ``wanted``: all that are, and few others.
-
-    Ids are hashed to the bits of ``FILTER_WORDS`` numbers, which is all that is
-    broadcast however many ids there are.  So texts that nobody asked for are
-    dropped where they are read and not sent over the network first.
-    """
-    slot = F.pmod(F.xxhash64("doc_id"), F.lit(64 * FILTER_WORDS))
-    bit = F.expr("shiftleft(1L, int(slot % 64))")
-    places = wanted.select(slot.alias("slot")).select(F.expr("slot div 64").alias("word"), bit.alias("bit"))
-    bits = places.groupBy("word").agg(F.bit_or("bit").alias("bits"))
-    placed = rows.withColumn("slot", slot).withColumn("word", F.expr("slot div 64"))
-    return placed.join(F.broadcast(bits), "word").where(F.col("bits").bitwiseAND(bit) != 0).select(*rows.columns)
-
-
 def similar_pairs(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
     """The pairs (a, b) whose documents share at least ``similarity`` of their runs of words, counted exactly."""
 
@@ -205,7 +189,8 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataF
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     wanted = stored(wanted, "close-documents")
-    named = likely_among(docs.selectExpr("bigint(doc_id) doc_id", "text"), wanted).join(wanted, "doc_id", "left_semi")
+    likely = with_likely(docs.selectExpr("bigint(doc_id) doc_id", "text"), wanted, "doc_id", "likely").where("likely")
+    named = likely.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
     runs = stored(named.mapInArrow(collect, "doc_id long, runs binary"), "word-runs")
     x = runs.select(F.col("doc_id").alias("a"), F.col("runs").alias("x"))
     y = runs.select(F.col("doc_id").alias("b"), F.col("runs").alias("y"))
