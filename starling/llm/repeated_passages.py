@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starling.llm.storage import stored
+from starling.llm.storage import stored, with_likely
 from starling.llm.words import Words, blocks, find_words, span_hashes, window_hashes, word_hashes
 from starling.sources.tables import read_table
 
@@ -266,7 +266,9 @@ def remove_repeated_passages(
     again = found.groupBy("anchor").agg(F.min("doc_id").alias("home"), F.count("*").alias("n")).where("n > 1")
     again = again.select("anchor", "home", F.ceil(F.col("n") / part_passages).cast("int").alias("parts"))
     shared = found.distinct().join(again, "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "home", "parts")).alias("shared"))
-    passages = named.join(shared, "doc_id").select("doc_id", "text", "shared").mapInArrow(_cut_passages, PASSAGES)
+    shared = stored(shared, "shared-anchors")
+    likely = with_likely(named, shared, "doc_id", "likely").where("likely")  # other texts need not travel
+    passages = likely.join(shared, "doc_id").select("doc_id", "text", "shared").mapInArrow(_cut_passages, PASSAGES)
     shard = ["home", "parts", "part"]
     ordered = passages.repartition(*shard).sortWithinPartitions(*shard, "doc_id", "start")
     findings = stored(ordered.mapInArrow(lambda rows: _read_shards(rows, shard_states), FINDINGS), "repeated-spans")
@@ -276,7 +278,12 @@ def remove_repeated_passages(
     later = new.join(first, "window").where(F.struct("doc_id", "start") != F.col("first"))
     spans = findings.where("window IS NULL").unionByName(later.select(*findings.columns))
     by_document = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    marked = texts.join(by_document, "doc_id", "left").select("doc_id", "text", "other", "spans")
+    by_document = stored(by_document, "spans")
+    marked = with_likely(texts, by_document, "doc_id", "likely")
+    whole = marked.where("NOT likely").withColumn("spans", F.lit(None).cast(by_document.schema["spans"].dataType))
+    changed = marked.where("likely").join(by_document, "doc_id", "left")
+    columns = ["doc_id", "text", "other", "spans"]
+    marked = changed.select(*columns).unionAll(whole.select(*columns))
     return marked.mapInArrow(lambda rows: _remove(rows, tidy), f"{CLEANED}, other {texts.schema['other'].dataType.simpleString()}")
 
 
