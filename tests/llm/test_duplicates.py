@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 
+from starling.llm import near_duplicates
 from starling.llm.near_duplicates import dart_signatures, group_near_duplicates, shingles
 from starling.llm.repeated_passages import remove_repeated_passages
 
@@ -92,6 +93,27 @@ def test_near_duplicates_share_a_group(documents, prose):
     assert groups == {i: i if i < 100 else i - 100 if i < 200 else 5 for i, _ in rows}
 
 
+@pytest.mark.parametrize("tile", [(2000, 1 << 19), (60, 20_000)])
+def test_near_duplicates_in_a_family_of_pages(documents, prose, monkeypatch, tile):
+    """Variants of one page, most of them just below the limit: against all pairs."""
+    monkeypatch.setattr(near_duplicates, "TILE_DOCUMENTS", tile[0])
+    monkeypatch.setattr(near_duplicates, "TILE_RUNS", tile[1])
+    page = prose(1, 400)
+    rows = [(i, _changed(page, 6, i)) for i in range(500)]
+    elements, first = shingles([text.encode() for _, text in rows])
+    runs, at = np.unique(elements, return_inverse=True)
+    held = np.zeros((len(rows), len(runs)), np.float32)
+    held[np.repeat(np.arange(len(rows)), np.diff(first)), at] = 1
+    both, n = held @ held.T, held.sum(axis=1)
+    similar = both >= 0.8 * (n[:, None] + n - both)
+    want = np.arange(len(rows))
+    while (want != (least := np.where(similar, want, len(rows)).min(axis=1))).any():
+        want = least
+    got = {r.doc_id: r.group_id for r in group_near_duplicates(documents(rows)).collect()}
+    assert len(set(want)) < 450
+    assert got == dict(enumerate(want.tolist()))
+
+
 def test_near_duplicates_in_odd_rows(documents, odd_rows):
     got = group_near_duplicates(documents(odd_rows)).collect()
     assert sorted(map(tuple, got)) == [(1, 1), (2, 2), (3, 3), (4, 4), (5, 4), (6, 6), (7, 7)]
