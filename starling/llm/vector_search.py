@@ -5,7 +5,9 @@ steps, so that each table sorts them into cells.  A neighbour's projections
 differ from the query's by normal noise of known width, which gives every cell
 the probability that it holds the neighbour.  A query visits cells in that order
 until the chosen probability is reached.  The candidates of all tables are then
-ranked by their exact inner products.
+ranked by their exact inner products.  A query whose neighbours turn out to lie
+farther away than assumed is asked again, with the noise that its own distance
+implies.
 
 Inner products become distances by one more component, which brings all stored
 vectors to the length of the longest.
@@ -24,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from starling.llm.storage import stored
 from starling.sources.tables import read_table
 
 TABLES, DIRECTIONS = 2, 4
@@ -78,13 +81,16 @@ class Hashing(NamedTuple):
             whole = np.c_[x, np.sqrt(np.maximum(self.longest**2 - length**2, 0))]
         return whole @ self.directions[table] / self.width + self.shifts[table]
 
-    def visited(self, x: np.ndarray, table: int, cells: Cells, success: float, least_rows: int) -> list[np.ndarray]:
-        """For each query, the cells to look into: likeliest first, up to the wanted probability and rows."""
+    def visited(self, x: np.ndarray, noise: np.ndarray, table: int, cells: Cells, success: float, least_rows: int) -> list[np.ndarray]:
+        """For each query, the cells to look into: likeliest first, up to the wanted probability and rows.
+
+        ``noise`` is the distance of each query's neighbours, in steps.
+        """
         at = self.project(x, table, queries=True)
         chance = np.ones((len(x), len(cells.steps)))
         for k in range(DIRECTIONS):
             low, high = cells.steps[:, k].min(), cells.steps[:, k].max()
-            edges = _normal(np.arange(low, high + 2) - at[:, k : k + 1])
+            edges = _normal((np.arange(low, high + 2) - at[:, k : k + 1]) / noise[:, None])
             chance *= np.diff(edges, axis=1)[:, cells.steps[:, k] - low] + 1e-30
         chance /= chance.sum(axis=1, keepdims=True)
         order = np.argsort(-chance, axis=1, kind="stable")
@@ -149,7 +155,7 @@ def _place(batches: Iterator[pa.RecordBatch], hashing: Hashing, tables: list[Cel
                     yield _row(PLACED_TYPES, shard, np.zeros(len(ids), bool), ids, own[:, None].tolist(), list(x))
                     continue
                 rows = []
-                for i, own in enumerate(hashing.visited(x, table, cells, success, least_rows)):
+                for i, own in enumerate(hashing.visited(x, some["noise"].to_numpy(), table, cells, success, least_rows)):
                     wanted: dict[int, list[int]] = {}
                     for cell in own.tolist():
                         for part in range(cells.shards[cell]):
@@ -237,12 +243,25 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
 
     success = 1 - (1 - recall) ** (1 / TABLES)
     place = partial(_place, hashing=hashing, tables=tables, success=success, least_rows=k + 1)
-    stored = vectors.mapInArrow(lambda rows: place(rows, queries=False), PLACED)
-    asked = queries.mapInArrow(lambda rows: place(rows, queries=True), PLACED)
-    shards = stored.unionAll(asked).repartition("shard").sortWithinPartitions("shard", "query")
-    found = shards.mapInArrow(lambda rows: _best(rows, k), FOUND).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    rank = F.row_number().over(W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    placed = vectors.mapInArrow(lambda rows: place(rows, queries=False), PLACED)
+
+    def search(queries: DataFrame) -> DataFrame:
+        asked = queries.mapInArrow(lambda rows: place(rows, queries=True), PLACED)
+        shards = placed.unionAll(asked).repartition("shard").sortWithinPartitions("shard", "query")
+        return shards.mapInArrow(lambda rows: _best(rows, k), FOUND)
+
+    def ranked(found: DataFrame) -> DataFrame:
+        rank = F.row_number().over(W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        once = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+        return once.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+    first_found = stored(ranked(search(queries.withColumn("noise", F.lit(1.0)))), "near-vectors")
+    # The k-th vector found is never nearer than the true one, so its distance is enough for all neighbours.
+    last = first_found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), "score")
+    distance = F.sqrt(F.greatest(2 * longest**2 - 2 * longest * F.col("score") / norm, F.lit(0.0)))
+    noise = F.coalesce(distance, F.lit(2 * longest)) / hashing.width
+    far = queries.join(last, "vec_id", "left").select("vec_id", "vector", noise.alias("noise")).where("noise > 1")
+    return ranked(first_found.select("query_id", "vec_id", "score").unionAll(search(far)))
 
 
 def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:

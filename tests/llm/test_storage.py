@@ -93,6 +93,18 @@ def test_vector_search_finds_most_neighbours(spark):
     assert hits / 600 >= 0.9
 
 
+def test_vector_search_finds_neighbours_of_isolated_vectors(spark):
+    random = np.random.default_rng(4)
+    centres = random.normal(size=(8, 24))
+    rows = [(i, (random.normal(size=24) if i % 10 == 0 else centres[i % 8] + 0.1 * random.normal(size=24)).tolist()) for i in range(4000)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest(vectors, vectors.where("vec_id % 50 IN (0, 1)"), k=10).collect()
+    for part in (0, 1):
+        queries = range(part, 4000, 50)
+        hits = sum(len({r.vec_id for r in found if r.query_id == query} & set(_exact(rows, query, 10))) for query in queries)
+        assert hits / (10 * len(queries)) >= 0.9
+
+
 def test_vector_search_over_odd_vectors(spark):
     rows = [
         (1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [1.0, 0.0]), (3, [1.0, 0.0]), (4, [0.0, 2.0]), (5, [-1.0, 0.5]),
