@@ -8,12 +8,9 @@ the probability of their weighted Jaccard similarity.  Only about K log K darts
 have to be thrown however long the document is, so signatures cost little more
 than reading.
 
-Documents that agree on a whole band of coordinates share a bucket.  There each
-one is first paired with the least and with its neighbours in a random order,
-which joins large groups of close copies at little cost.  Where a bucket still
-holds several groups, all its documents of different groups are compared: by
-their signatures in the bucket, then exactly, once for each family of documents
-whose signatures are close.  Linked documents form a group.
+Documents that agree on a whole band of coordinates share a bucket, and those of a
+bucket are compared: by their signatures, and exactly where these are too close
+to call.  Linked documents form a group.
 """
 
 from __future__ import annotations
@@ -24,12 +21,11 @@ from hashlib import md5
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from starling.llm.linkage import Likeness, similar_groups
 from starling.llm.storage import stored, with_likely
 from starling.llm.words import blocks, find_words, mixed, ragged_index, span_hashes, word_hashes
-from starling.operators.graph import linked_components
 from starling.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -38,8 +34,6 @@ COORDINATES = 250
 BANDS, BAND_ROWS = 25, 5  # two documents of similarity 0.8 miss each other in all bands once in 20,000 times
 UNSURE = 0.12  # more than four standard errors of a similarity estimated from 250 coordinates
 TEXTS_AT_ONCE = 500
-BUCKET_PART = 2000
-TILE_DOCUMENTS, TILE_RUNS = 2000, 1 << 19
 SIGNATURES = "doc_id long, copy binary, signature binary, bands array<long>"
 
 
@@ -137,52 +131,19 @@ def sign_documents(docs: DataFrame) -> DataFrame:
     return docs.selectExpr("bigint(doc_id) doc_id", "text").where("doc_id IS NOT NULL").mapInArrow(sign, SIGNATURES)
 
 
-def candidate_pairs(signed: DataFrame) -> DataFrame:
-    """Pairs (a, b), a < b, from the buckets: the least document and two neighbours for each one.
-
-    In buckets of up to three documents these are all pairs.  Buckets with many
-    documents are split into parts; the least document ties the parts together.
-    """
-    rows = signed.select("doc_id", F.explode("bands").alias("bucket"))
-    shared = rows.groupBy("bucket").agg(F.min("doc_id").alias("least"), F.count("*").alias("n")).where("n > 1")
-    mixed_up = F.xxhash64("doc_id", "bucket")
-    part = F.pmod(mixed_up, F.ceil(F.col("n") / BUCKET_PART))
-    members = rows.join(shared, "bucket").select("doc_id", "bucket", "least", part.alias("part"), mixed_up.alias("at"))
-    order = W.partitionBy("bucket", "part").orderBy("at", "doc_id")
-    others = F.array("least", F.lag("doc_id", 1).over(order), F.lag("doc_id", 2).over(order))
-    pairs = members.withColumn("others", others).select("doc_id", F.explode("others").alias("other")).where("other IS NOT NULL AND other <> doc_id")
-    return pairs.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
-
-
 def agreement(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """Similarities that signatures suggest, less what their bytes agree on by chance."""
     return (np.count_nonzero(x == y, axis=1) / COORDINATES - 1 / 256) / (1 - 1 / 256)
 
 
-def estimated_pairs(pairs: DataFrame, signed: DataFrame, least: float) -> DataFrame:
-    """The pairs whose signatures suggest a similarity of at least ``least``, with that estimate."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            x, y = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(-1, COORDINATES) for c in ("x", "y"))
-            share = agreement(x, y)
-            found = pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(share)], ["a", "b", "estimate"])
-            yield found.filter(pa.array(share >= least))
-
-    x = signed.select(F.col("doc_id").alias("a"), F.col("signature").alias("x"))
-    y = signed.select(F.col("doc_id").alias("b"), F.col("signature").alias("y"))
-    joined = pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y")
-    return joined.mapInArrow(compare, "a long, b long, estimate double")
-
-
-def word_runs(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(doc_id, runs): the distinct hashes of the runs of words of the documents in ``wanted``."""
+def run_hashes(docs: DataFrame, wanted: DataFrame, split: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]] = shingles) -> DataFrame:
+    """(doc_id, runs): the distinct hashes that ``split`` finds in the documents in ``wanted``."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             runs = []
             for texts in blocks(batch["text"].to_pylist()):
-                elements, first = shingles([t.encode() for t in texts])
+                elements, first = split([t.encode() for t in texts])
                 runs += [np.unique(elements[i:j]).tobytes() for i, j in zip(first, first[1:])]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(runs, pa.binary())], ["doc_id", "runs"])
 
@@ -192,119 +153,6 @@ def word_runs(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return stored(named.mapInArrow(collect, "doc_id long, runs binary"), "word-runs")
 
 
-def similar_pairs(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) whose documents share at least ``similarity`` of their runs of words, counted exactly."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            close = []
-            for x, y in zip(batch["x"], batch["y"]):
-                x, y = (np.frombuffer(runs.as_py(), np.uint64) for runs in (x, y))
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                close.append(both >= similarity * (len(x) + len(y) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(close, pa.bool_()))
-
-    runs = word_runs(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
-    x = runs.select(F.col("doc_id").alias("a"), F.col("runs").alias("x"))
-    y = runs.select(F.col("doc_id").alias("b"), F.col("runs").alias("y"))
-    return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
-
-
-def tiled(rows: DataFrame, limit: int) -> DataFrame:
-    """Deal the rows of each ``place`` to tiles, so that any two of different ``known`` groups meet in one.
-
-    Places with a single group are left out.  A place of up to ``limit`` (the sum
-    of ``size``) is one tile.  In a larger one the greatest group is cut into
-    blocks that meet only those of the other groups.
-    """
-    groups = rows.groupBy("place", "known").agg(F.sum("size").alias("size"))
-    places = groups.groupBy("place").agg(F.max(F.struct("size", "known")).alias("main"), F.sum("size").alias("total"), F.count("*").alias("n"))
-    small = F.col("total") <= limit
-    others = F.when(small, 1).otherwise(F.ceil((F.col("total") - F.col("main.size")) / limit))
-    places = places.where("n > 1").select(
-        "place", F.col("main.known").alias("main"), others.alias("others"), F.when(small, 0).otherwise(F.ceil(F.col("main.size") / limit)).alias("mains")
-    )
-    at = F.xxhash64("doc_id", "place")
-    apart = (F.col("known") == F.col("main")) & (F.col("mains") > 0)
-    block = F.when(apart, F.col("others") + F.pmod(at, "mains")).otherwise(F.pmod(at, "others"))
-    dealt = rows.join(places, "place").withColumn("block", block).withColumn("blocks", F.col("others") + F.col("mains"))
-    met = F.sequence(F.lit(0).cast("long"), F.when(F.col("block") < F.col("others"), F.col("blocks")).otherwise(F.col("others")) - 1)
-    tiles = F.transform(met, lambda other: F.least("block", other) * F.col("blocks") + F.greatest("block", other))
-    return dealt.select(*rows.columns, F.explode(tiles).alias("tile"))
-
-
-def joining_links(known: np.ndarray, similar: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
-    """Links between similar rows, as few as join all that any chain of similar rows joins.
-
-    ``similar(x, others)`` tells which others are similar to row x.  Rows of one
-    ``known`` group are joined already.  A row is compared with all rows that are
-    not yet joined to it.
-    """
-    left, links = np.arange(len(known)), []
-    while len(left):
-        own = known[left] == known[left[0]]
-        reached, left = left[own].tolist(), left[~own]
-        while reached and len(left):
-            x = reached.pop()
-            near = left[similar(x, left)]
-            if len(near):
-                groups, one = np.unique(known[near], return_index=True)
-                links += [(x, y) for y in near[one].tolist()]
-                own = np.isin(known[left], groups)
-                reached, left = reached + left[own].tolist(), left[~own]
-    return links
-
-
-def _linked(table: pa.Table, column: str, similar: Callable[[int, np.ndarray], np.ndarray]) -> pa.Table:
-    """The joining links of a tile, between the values of ``column``."""
-    links = np.array(joining_links(table["known"].to_numpy(), similar), np.int64).reshape(-1, 2)
-    names = table[column].to_numpy()
-    return pa.table({"a": names[links[:, 0]], "b": names[links[:, 1]]})
-
-
-def remaining_links(distinct: DataFrame, groups: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
-    """Links (a, b) between the ``groups`` found so far, from all documents that share a bucket."""
-
-    def close(table: pa.Table) -> pa.Table:
-        codes = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(-1, COORDINATES)
-        return _linked(table, "known", lambda x, others: agreement(codes[others], codes[x]) >= similarity - UNSURE)
-
-    def same(table: pa.Table) -> pa.Table:
-        runs = [np.frombuffer(r, np.uint64) for r in table["runs"].to_pylist()]
-        n = np.array([len(r) for r in runs])
-        first = np.cumsum(n) - n
-        values, number = np.unique(np.concatenate(runs), return_inverse=True)
-
-        def similar(x: int, others: np.ndarray) -> np.ndarray:
-            found = np.zeros(len(others), bool)
-            fit = np.flatnonzero(np.minimum(n[others], n[x]) >= similarity * np.maximum(n[others], n[x]))
-            if len(fit):
-                own = np.zeros(len(values), bool)
-                own[number[first[x] : first[x] + n[x]]] = True
-                size = n[others[fit]]
-                both = np.add.reduceat(own[number[ragged_index(first[others[fit]], size)]], np.cumsum(size) - size, dtype=np.int64)
-                found[fit] = both >= similarity * (size + n[x] - both)
-            return found
-
-        return _linked(table, "doc_id", similar)
-
-    known = F.coalesce("component", "doc_id").alias("known")
-    members = stored(distinct.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("doc_id", known, "signature", "bands"), "members")
-    rows = members.select("doc_id", "known", F.explode("bands").alias("place"))
-    mixed_up = rows.groupBy("place").agg(F.count("*").alias("n"), F.min("known").alias("least"), F.max("known").alias("most")).where("n > 3 AND least < most")
-    crowded = rows.join(mixed_up.select("place"), "place").withColumn("size", F.lit(1))
-    signatures = members.select("doc_id", "signature").dropDuplicates(["doc_id", "signature"])
-    tiles = tiled(crowded, TILE_DOCUMENTS).join(signatures, "doc_id").select("place", "tile", "known", "signature")
-    near = stored(tiles.groupBy("place", "tile").applyInArrow(close, "a long, b long").distinct(), "close-groups")
-    if near.isEmpty():
-        return near
-    families = linked_components(near, "a", "b").select(F.col("node").alias("known"), F.col("component").alias("place"))
-    relatives = stored(members.select("doc_id", "known").distinct().join(families, "known"), "families")
-    runs = word_runs(docs, relatives.select("doc_id")).distinct()
-    sized = relatives.join(runs, "doc_id").withColumn("size", F.expr("octet_length(runs) div 8")).where("size > 0")
-    return tiled(sized, TILE_RUNS).select("place", "tile", "known", "doc_id", "runs").groupBy("place", "tile").applyInArrow(same, "a long, b long")
-
-
 def group_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """(doc_id, group_id) for every document id: near-duplicates share a group, named by its least id.
 
@@ -315,16 +163,11 @@ def group_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     signed = stored(sign_documents(docs), "signatures")
     copies = signed.groupBy("copy").agg(F.min_by(F.struct("doc_id", "signature", "bands"), "doc_id").alias("one"))
     distinct = stored(copies.select("copy", "one.*"), "distinct-texts")
-    pairs = stored(estimated_pairs(candidate_pairs(distinct), distinct, similarity - UNSURE), "pairs")
-    sure = F.col("estimate") >= similarity + UNSURE
-    links = pairs.where(sure).select("a", "b").unionAll(similar_pairs(pairs.where(~sure), docs, similarity))
     same = signed.select("doc_id", "copy").join(distinct.select("copy", F.col("doc_id").alias("first")), "copy")
     repeated = same.where("doc_id <> first").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
-    links = stored(links.unionAll(repeated), "links")
-    groups = stored(linked_components(links, "a", "b"), "groups")
-    more = stored(remaining_links(distinct, groups, docs, similarity), "remaining-links")
-    if not more.isEmpty():
-        groups = linked_components(links.unionAll(more), "a", "b")
+    likeness = Likeness(agreement, similarity - UNSURE, similarity + UNSURE, similarity)
+    sketches = distinct.select("doc_id", F.col("signature").alias("sketch"))
+    groups = similar_groups(sketches, distinct.select("doc_id", F.explode("bands").alias("bucket")), repeated, lambda wanted: run_hashes(docs, wanted), likeness)
     ids = docs.selectExpr("bigint(doc_id) doc_id").where("doc_id IS NOT NULL").distinct()
     grouped = ids.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     return grouped.select("doc_id", F.coalesce("component", "doc_id").alias("group_id"))

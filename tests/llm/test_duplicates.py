@@ -8,7 +8,7 @@ import re
 import numpy as np
 import pytest
 
-from starling.llm import near_duplicates
+from starling.llm import linkage
 from starling.llm.near_duplicates import dart_signatures, group_near_duplicates, shingles
 from starling.llm.repeated_passages import remove_repeated_passages
 
@@ -93,11 +93,11 @@ def test_near_duplicates_share_a_group(documents, prose):
     assert groups == {i: i if i < 100 else i - 100 if i < 200 else 5 for i, _ in rows}
 
 
-@pytest.mark.parametrize("tile", [(2000, 1 << 19), (60, 20_000)])
+@pytest.mark.parametrize("tile", [(8000, 1 << 19), (60, 20_000)])
 def test_near_duplicates_in_a_family_of_pages(documents, prose, monkeypatch, tile):
     """Variants of one page, most of them just below the limit: against all pairs."""
-    monkeypatch.setattr(near_duplicates, "TILE_DOCUMENTS", tile[0])
-    monkeypatch.setattr(near_duplicates, "TILE_RUNS", tile[1])
+    monkeypatch.setattr(linkage, "TILE_DOCUMENTS", tile[0])
+    monkeypatch.setattr(linkage, "TILE_RUNS", tile[1])
     page = prose(1, 400)
     rows = [(i, _changed(page, 6, i)) for i in range(500)]
     elements, first = shingles([text.encode() for _, text in rows])
