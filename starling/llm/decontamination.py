@@ -1,6 +1,7 @@
 """Finding benchmark passages in documents, also where they were cut up and reordered.
 
-Text is compared by its words: runs of letters and digits in lower case.  Every
+Text is compared by its words: runs of letters and digits in lower case, and single
+letters in scripts that put no blanks between words.  Every
 window of a few words in a document is looked up, by its rolling hash, among
 those of the benchmark.  Where an item shares such seeds with a document, greedy
 string tiling takes the longest common run of words, marks it in both, and goes
@@ -19,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from starling.llm.words import LETTER, NUMBER, blocks, code_point_kinds, ragged_index, span_hashes, window_hashes
+from starling.llm.words import LETTER, NUMBER, blocks, code_point_kinds, ragged_index, span_hashes, unspaced_letters, window_hashes
 from starling.sources.tables import read_table
 
 SEED_WORDS = 5
@@ -34,8 +35,9 @@ def text_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     points = np.frombuffer("\n".join(texts).encode("utf-32-le"), np.uint32)
     kinds = code_point_kinds()[points]
     inside = np.r_[False, (kinds == LETTER) | (kinds == NUMBER), False]
-    edges = np.flatnonzero(inside[1:] != inside[:-1])
-    start, end = edges[::2], edges[1::2]
+    alone = np.r_[False, unspaced_letters()[points], False] & inside
+    cut = (inside[1:] != inside[:-1]) | alone[1:] | alone[:-1]
+    start, end = np.flatnonzero(cut & inside[1:]), np.flatnonzero(cut & inside[:-1])
     first = np.searchsorted(start, np.cumsum([0, *(len(t) + 1 for t in texts)]))
     return span_hashes(points.astype(np.uint64), start, end), first
 
@@ -89,12 +91,19 @@ class Benchmark(NamedTuple):
     at: np.ndarray
 
     @classmethod
-    def of(cls, rows: list[tuple[int, str]], width: int) -> Benchmark:
-        """An item shorter than a seed has none, so nothing matches it."""
+    def of(cls, rows: list[tuple[int, str]], width: int) -> list[Benchmark]:
+        """The items by the width of their seeds: an item shorter than ``width`` words is one seed as a whole."""
         hashes, first = text_words([text for _, text in rows])
-        found, item, at = seeds(hashes, first, width)
-        order = np.argsort(found, kind="stable")
-        return cls([i for i, _ in rows], np.diff(first), width, found[order], item[order], at[order])
+        words = np.diff(first)
+        result = []
+        for size in range(1, width + 1):
+            found, item, at = seeds(hashes, first, size)
+            own = np.minimum(words, width)[item] == size
+            found, item, at = found[own], item[own], at[own]
+            order = np.argsort(found, kind="stable")
+            if len(found):
+                result.append(cls([i for i, _ in rows], words, size, found[order], item[order], at[order]))
+        return result
 
     def matches(self, texts: list[str], coverage: float) -> list[tuple[int, int, int, int, int, float]]:
         """(text, item id, item words, covered words, tiles, coverage) of every item that a text covers enough."""
@@ -129,16 +138,16 @@ def find_contamination(
     The benchmark is sent to the tasks in blocks of bounded size, usually one;
     each block is held against all documents.  Null texts and ids match nothing,
     repeated documents and items give repeated pairs, and other columns are left
-    out.
+    out.  An item of fewer than ``seed_words`` words has to occur as a whole.
     """
     rows = docs.selectExpr("bigint(doc_id) doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
 
-    def against(items: Benchmark) -> DataFrame:
+    def against(items: list[Benchmark]) -> DataFrame:
         def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 ids, before, found = batch["doc_id"].to_pylist(), 0, []
                 for texts in blocks(batch["text"].to_pylist()):
-                    found += [(ids[before + t], *rest) for t, *rest in items.matches(texts, coverage)]
+                    found += [(ids[before + t], *rest) for part in items for t, *rest in part.matches(texts, coverage)]
                     before += len(texts)
                 types = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.float64()]
                 columns = zip(*found) if found else [[]] * len(types)
@@ -148,7 +157,7 @@ def find_contamination(
         return rows.mapInArrow(match, MATCHES)
 
     items = benchmark.selectExpr("bigint(item_id) item_id", "text").where("item_id IS NOT NULL AND text IS NOT NULL")
-    parts = []
+    parts: list[list[Benchmark]] = []
     block: list[tuple[int, str]] = []
     size = 0
     for row in items.toLocalIterator():
@@ -159,7 +168,7 @@ def find_contamination(
         size += len(row["text"])
     if block:
         parts.append(Benchmark.of(block, seed_words))
-    found = [against(part) for part in parts if len(part.hashes)]
+    found = [against(part) for part in parts if part]
     return reduce(DataFrame.unionAll, found) if found else docs.sparkSession.createDataFrame([], MATCHES)
 
 

@@ -9,7 +9,7 @@ once, all words in step.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -24,7 +24,7 @@ from starling.sources.tables import read_table
 UNKNOWN = "und"
 REFERENCE_CHARS = 1 << 15  # an automaton has less than twice as many states, so 16 bits number them
 SAMPLE_ROWS = 150
-SAMPLE_CHARS = 4000
+SAMPLE_CHARS = 160  # so that even 200 rows stay within an automaton
 SCHEMA = "doc_id long, lang_pred string, score double"
 
 
@@ -115,21 +115,23 @@ def parser(samples: tuple[tuple[str, str], ...]) -> Parser:
     return Parser(tuple(name for name, _ in samples), codes, tables, bits)
 
 
-def reference_texts(labelled: DataFrame) -> tuple[tuple[str, str], ...]:
+def reference_texts(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, sample_chars: int = SAMPLE_CHARS) -> tuple[tuple[str, str], ...]:
     """Some text of every language among rows with ``doc_id``, ``text`` and ``lang``.
 
-    About ``SAMPLE_ROWS`` rows of a language, chosen by a hash of their id, give
-    up to ``SAMPLE_CHARS`` characters each.  That bounds what reaches the driver
-    by the number of languages.
+    At most about ``sample_rows`` rows of a language, chosen by a hash of their id,
+    give up to ``sample_chars`` characters each, from their middle.  Of all that,
+    ``REFERENCE_CHARS`` characters are learned.  So what reaches the driver is
+    bounded by the number of languages.
     """
     rows = labelled.where("lang IS NOT NULL AND length(trim(text)) > 0")
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not sizes:
         return ()
-    step = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, max(1, n // SAMPLE_ROWS))])
+    step = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, -(-n // sample_rows))])
     chosen = rows.where(F.pmod(F.xxhash64("doc_id"), step[F.col("lang")]) == 0)
     parts: dict[str, list[str]] = {lang: [] for lang in sorted(sizes)}
-    for row in chosen.select("lang", F.substring("text", 1, SAMPLE_CHARS).alias("text")).distinct().collect():
+    middle = F.substring("text", F.greatest(F.lit(1), F.expr(f"(length(text) - {sample_chars}) div 2")).cast("int"), F.lit(sample_chars))
+    for row in chosen.select("lang", middle.alias("text")).distinct().collect():
         parts[row["lang"]].append(row["text"])
     return tuple((lang, " ".join(sorted(texts, key=hash_of))) for lang, texts in parts.items() if texts)
 
@@ -140,14 +142,16 @@ def hash_of(text: str) -> int:
     return int(span_hashes(points, np.array([0]), np.array([len(points)]))[0])
 
 
-def predict_language(docs: DataFrame, samples: tuple[tuple[str, str], ...]) -> DataFrame:
+def predict_language(docs: DataFrame, samples: tuple[tuple[str, str], ...], keep: Sequence[str] = ()) -> DataFrame:
     """The language of every text among those of ``samples``, and how clear the choice is (0 to 1).
 
     One row per row of ``docs``, repeated rows and null ids included.  A text
     that is null or has no letter, and any text where no language was learned,
     is ``und`` with score 0.  Of languages that fit equally well the first in
-    the alphabet is taken.  Other columns are left out.
+    the alphabet is taken.  The columns in ``keep`` come back in the struct
+    ``other``; others are left out.
     """
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *([F.struct(*keep).alias("other")] if keep else []))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -158,9 +162,10 @@ def predict_language(docs: DataFrame, samples: tuple[tuple[str, str], ...]) -> D
                 names += best
                 scores += score
             columns = [batch["doc_id"], pa.array(names, pa.string()), pa.array(scores, pa.float64())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang_pred", "score"])
+            others = [batch["other"]] if keep else []
+            yield pa.RecordBatch.from_arrays(columns + others, ["doc_id", "lang_pred", "score", "other"][: 3 + len(others)])
 
-    return docs.selectExpr("bigint(doc_id) doc_id", "text").mapInArrow(predict, SCHEMA)
+    return rows.mapInArrow(predict, SCHEMA + (f", other {rows.schema['other'].dataType.simpleString()}" if keep else ""))
 
 
 def _best(known: Parser, texts: list[str]) -> tuple[list[str], list[float]]:

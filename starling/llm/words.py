@@ -1,7 +1,7 @@
 """Words of many texts at once, as numpy arrays of byte positions and 64-bit hashes.
 
 A word is a run of bytes other than ASCII white space.  Texts are handled in
-blocks of a few megabytes, so that the arrays stay small whatever a task reads;
+blocks of about a megabyte, so that the arrays stay small whatever a task reads;
 one text is never cut, so a very long one makes a block of its own.
 """
 
@@ -16,7 +16,7 @@ import numpy as np
 import regex
 
 BLANK, LETTER, NUMBER, OTHER = range(4)
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 
@@ -70,6 +70,16 @@ def code_point_kinds() -> np.ndarray:
     return kinds
 
 
+@lru_cache(1)
+def unspaced_letters() -> np.ndarray:
+    """Which code points belong to scripts that put no blanks between words."""
+    found = np.zeros(sys.maxunicode + 1, bool)
+    every = "".join(map(chr, range(sys.maxunicode + 1)))
+    for run in regex.finditer(r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]+", every):
+        found[run.start() : run.end()] = True
+    return found
+
+
 def letter_table() -> np.ndarray:
     return code_point_kinds() == LETTER
 
@@ -79,7 +89,9 @@ def _powers_of(base: int, count: int) -> np.ndarray:
     if known is None or len(known) < count:
         factors = np.full(max(count, BLOCK_BYTES + 4096), base, np.uint64)
         factors[0] = 1
-        known = _powers[base] = np.cumprod(factors)
+        known = np.cumprod(factors)
+        if base not in _powers:
+            _powers[base] = known[: BLOCK_BYTES + 4096].copy()  # those for one very long text are not kept
     return known[:count]
 
 

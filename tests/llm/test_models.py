@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -68,8 +70,49 @@ def test_tiles_take_the_longest_run_first_and_never_overlap():
     assert greedy_tiles(mine, theirs, 2) == [(0, 5, 4)]
 
 
+def _tiling(mine, theirs, width):
+    """Greedy string tiling by looking at every pair of places again for each tile."""
+    here, there, tiles = [False] * len(mine), [False] * len(theirs), []
+    while True:
+        best = (0, 0, 0)
+        for i in range(len(mine)):
+            for j in range(len(theirs)):
+                n = 0
+                while i + n < len(mine) and j + n < len(theirs) and mine[i + n] == theirs[j + n] and not here[i + n] and not there[j + n]:
+                    n += 1
+                best = min(best, (-n, i, j))
+        n, i, j = -best[0], *best[1:]
+        if n < width:
+            return tiles
+        here[i : i + n] = there[j : j + n] = [True] * n
+        tiles.append(n)
+
+
+def test_contamination_equals_plain_tiling(spark, documents):
+    pick = random.Random(3)
+    items = [(i, " ".join(pick.choices("abcd", k=pick.randint(1, 14)))) for i in range(30)]
+    rows = [(i, " ".join(pick.choices("abcdefg", (6, 6, 6, 6, 1, 1, 1), k=pick.randint(0, 40)))) for i in range(40)]
+    want = []
+    for doc_id, text in rows:
+        for item_id, item in items:
+            words = item.split()
+            tiles = _tiling(text.split(), words, min(3, len(words)))
+            if sum(tiles) >= 0.5 * len(words):
+                want.append((doc_id, item_id, len(words), sum(tiles), len(tiles)))
+    got = find_contamination(documents(rows), spark.createDataFrame(items, "item_id long, text string"), seed_words=3).drop("coverage")
+    assert sorted(map(tuple, got.collect())) == sorted(want)
+
+
+def test_contamination_by_short_items_and_unspaced_scripts(spark, documents):
+    # Made-up items: one word, four words, a Chinese and a Thai sentence.
+    items = [(1, "Zanzibar?"), (2, "Seven blue  old boats"), (3, "今天天气很好我们去公园散步"), (4, "วันนี้อากาศดีมาก")]
+    rows = [(1, "Off to zanzibar."), (2, "seven blue, old boats sank"), (3, "seven blue boats"), (4, "他说今天天气很好我们去公园散步了"), (5, "เขาว่าวันนี้อากาศดีมากนะ"), (6, "今天下雨")]
+    got = find_contamination(documents(rows), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in got) == [(1, 1), (2, 2), (4, 3), (5, 4)]
+
+
 def test_contamination(spark, documents, odd_rows, prose):
-    items = [(1, prose(50, 40)), (2, prose(51, 40)), (3, None), (None, "a b c d e f"), (4, "too short"), (5, prose(52, 40))]
+    items = [(1, prose(50, 40)), (2, prose(51, 40)), (3, None), (None, "a b c d e f"), (4, "not there"), (5, prose(52, 40))]
     first, second = (" ".join(items[1][1].split()[a:b]) for a, b in ((0, 20), (20, 40)))
     rows = odd_rows + [
         (20, f"{prose(60, 50)} {items[0][1].upper()}, {prose(61, 50)}"),
