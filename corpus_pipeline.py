@@ -22,15 +22,19 @@ from starling.sources.tables import read_table
 
 def with_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without any language and label the others by their text."""
-    found = stored(predict_language(docs, reference_texts(docs)).where(F.col("lang_pred") != UNKNOWN), "languages")
-    known = found.select("doc_id", "lang_pred").distinct()
-    return docs.join(known, "doc_id").withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    found = predict_language(docs, reference_texts(docs), keep=docs.columns).where(F.col("lang_pred") != UNKNOWN)
+    return found.select("other.*", "lang_pred").withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of smallest id of each group of near-duplicates, once."""
+    """Keep the document of smallest id of each group of near-duplicates, once.
+
+    An id names one document: of several texts under one id, one is kept.  Rows
+    without an id can't be told apart from others and all stay.
+    """
     first = group_near_duplicates(docs).where("doc_id = group_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    return kept.unionAll(docs.where("doc_id IS NULL"))
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
