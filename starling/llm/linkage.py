@@ -67,6 +67,9 @@ def _sketches(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
 
 
+Verify = Callable[[DataFrame, Runs, Likeness], DataFrame]
+
+
 def estimated_pairs(pairs: DataFrame, sketches: DataFrame, likeness: Likeness) -> DataFrame:
     """The pairs that may be similar, with the estimate."""
 
@@ -152,14 +155,10 @@ def _linked(table: pa.Table, column: str, similar: Callable[[int, np.ndarray], n
     return pa.table({"a": names[links[:, 0]], "b": names[links[:, 1]]})
 
 
-def remaining_links(sketches: DataFrame, buckets: DataFrame, groups: DataFrame, runs_of: Runs, likeness: Likeness) -> DataFrame:
-    """Links (a, b) between the ``groups`` found so far, from all documents that share a bucket."""
-
-    def close(table: pa.Table) -> pa.Table:
-        codes = _sketches(table["sketch"])
-        return _linked(table, "known", lambda x, others: likeness.estimate(codes[others], codes[x : x + 1]) >= likeness.least)
+def exact_links(likeness: Likeness) -> Callable[[pa.Table], pa.Table]:
+    """Joining links (a, b) between the documents of a tile, by counting common runs."""
 
-    def same(table: pa.Table) -> pa.Table:
+    def link(table: pa.Table) -> pa.Table:
         runs = [np.frombuffer(r, np.uint64) for r in table["runs"].to_pylist()]
         n = np.array([len(r) for r in runs])
         first = np.cumsum(n) - n
@@ -178,6 +177,44 @@ def remaining_links(sketches: DataFrame, buckets: DataFrame, groups: DataFrame,
 
         return _linked(table, "doc_id", similar)
 
+    return link
+
+
+def _with_runs(documents: DataFrame, runs_of: Runs) -> DataFrame:
+    return documents.join(runs_of(documents.select("doc_id")), "doc_id").withColumn("size", F.expr("octet_length(runs) div 8")).where("size > 0")
+
+
+def similar_in_families(pairs: DataFrame, runs_of: Runs, likeness: Likeness) -> DataFrame:
+    """Links (a, b) that join whatever ``similar_pairs`` joins, with each document's runs sent once.
+
+    Documents joined by pairs are a family and meet in one tile.  A large family is cut
+    into several, each with the family's least document; pairs that are then still apart
+    are compared one by one.
+    """
+    families = stored(linked_components(pairs, "a", "b").select(F.col("node").alias("doc_id"), F.col("component").alias("place")), "pair-families")
+    sized = stored(_with_runs(families, runs_of), "sized-runs")
+    tiles = sized.groupBy("place").agg(F.ceil(F.sum("size") / TILE_RUNS).cast("int").alias("tiles"))
+    own = F.array(F.pmod(F.xxhash64("doc_id"), F.col("tiles")).cast("int"))
+    tile = F.when(F.col("doc_id") == F.col("place"), F.sequence(F.lit(0), F.col("tiles") - 1)).otherwise(own)
+    dealt = sized.join(tiles, "place").select("place", F.explode(tile).alias("tile"), F.col("doc_id").alias("known"), "doc_id", "runs")
+    links = stored(dealt.groupBy("place", "tile").applyInArrow(exact_links(likeness), "a long, b long"), "family-links")
+    cut = families.join(tiles.where("tiles > 1"), "place").select("doc_id")
+    if cut.isEmpty():
+        return links
+    known = linked_components(links, "a", "b")
+    a, b = (known.select(F.col("node").alias(end), F.col("component").alias(f"of_{end}")) for end in "ab")
+    apart = pairs.join(cut.withColumnRenamed("doc_id", "a"), "a", "left_semi").join(a, "a", "left").join(b, "b", "left")
+    apart = stored(apart.where("coalesce(of_a, a) <> coalesce(of_b, b)").select("a", "b"), "pairs-apart")
+    return links.unionAll(similar_pairs(apart, runs_of, likeness))
+
+
+def remaining_links(sketches: DataFrame, buckets: DataFrame, groups: DataFrame, runs_of: Runs, likeness: Likeness) -> DataFrame:
+    """Links (a, b) between the ``groups`` found so far, from all documents that share a bucket."""
+
+    def close(table: pa.Table) -> pa.Table:
+        codes = _sketches(table["sketch"])
+        return _linked(table, "known", lambda x, others: likeness.estimate(codes[others], codes[x : x + 1]) >= likeness.least)
+
     known = groups.select(F.col("node").alias("doc_id"), F.col("component").alias("known"))
     own = F.coalesce("known", "doc_id").alias("known")
     rows = stored(buckets.join(known, "doc_id", "left").select("doc_id", own, F.col("bucket").alias("place")), "members")
@@ -190,21 +227,22 @@ def remaining_links(sketches: DataFrame, buckets: DataFrame, groups: DataFrame,
         return near
     families = linked_components(near, "a", "b").select(F.col("node").alias("known"), F.col("component").alias("place"))
     relatives = stored(rows.select("doc_id", "known").distinct().join(families, "known"), "families")
-    sized = relatives.join(runs_of(relatives.select("doc_id")).distinct(), "doc_id").withColumn("size", F.expr("octet_length(runs) div 8")).where("size > 0")
-    return tiled(sized, TILE_RUNS).select("place", "tile", "known", "doc_id", "runs").groupBy("place", "tile").applyInArrow(same, "a long, b long")
+    sized = _with_runs(relatives, runs_of)
+    return tiled(sized, TILE_RUNS).select("place", "tile", "known", "doc_id", "runs").groupBy("place", "tile").applyInArrow(exact_links(likeness), "a long, b long")
 
 
-def similar_groups(sketches: DataFrame, buckets: DataFrame, ties: DataFrame, runs_of: Runs, likeness: Likeness) -> DataFrame:
+def similar_groups(sketches: DataFrame, buckets: DataFrame, ties: DataFrame, runs_of: Runs, likeness: Likeness, verify: Verify = similar_pairs) -> DataFrame:
     """(node, component) of all documents that have a similar one in a bucket, or are tied to another.
 
     ``sketches`` is (doc_id, sketch), ``buckets`` (doc_id, bucket), ``ties`` pairs (a, b) that
     belong together in any case.  ``runs_of`` gives a table (doc_id, runs) for a table
-    of ids, each value the distinct 64-bit hashes of a document's runs of words.  A
-    component is named by its least document.
+    of ids, each value the distinct 64-bit hashes of a document's runs of words.
+    ``verify`` counts them: ``similar_pairs`` where estimates leave few pairs open, else
+    ``similar_in_families``.  A component is named by its least document.
     """
     pairs = stored(estimated_pairs(candidate_pairs(buckets), sketches, likeness), "pairs")
     sure = F.col("estimate") >= likeness.sure
-    links = stored(pairs.where(sure).select("a", "b").unionAll(similar_pairs(pairs.where(~sure), runs_of, likeness)).unionAll(ties), "links")
+    links = stored(pairs.where(sure).select("a", "b").unionAll(verify(pairs.where(~sure), runs_of, likeness)).unionAll(ties), "links")
     groups = stored(linked_components(links, "a", "b"), "groups")
     more = stored(remaining_links(sketches, buckets, groups, runs_of, likeness), "remaining-links")
     return groups if more.isEmpty() else linked_components(links.unionAll(more), "a", "b")

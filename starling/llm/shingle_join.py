@@ -10,8 +10,8 @@ follow each other.  A lacking token breaks two of these, a further one breaks
 one, so at least one combination stays common.  No pair is missed.
 
 Before that, documents go that have too few tokens in common with any other.
-Documents that meet in a bucket are then verified: by the parity of their tokens in
-512 classes, which bounds how similar they can be, and by counting.
+Documents that meet in a bucket are then verified: by their sizes and the parity of
+their tokens in 2048 classes, which bound how similar they can be, and by counting.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starling.llm.linkage import Likeness, similar_groups
+from starling.llm.linkage import Likeness, similar_groups, similar_in_families
 from starling.llm.near_duplicates import run_hashes, shingles
 from starling.llm.storage import stored
 from starling.llm.words import blocks
@@ -33,7 +33,7 @@ from starling.sources.tables import read_table
 SHINGLE_WORDS = 3
 PERCENT = 90
 RARE = 50
-CLASSES = 512
+CLASSES = 2048
 NEVER = 2.0
 SETS = "doc_id long, copy binary, n long, prefix array<long>, sketch binary"
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
@@ -67,10 +67,10 @@ def token_sets(docs: DataFrame, percent: int) -> DataFrame:
 
 
 def greatest_similarity(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """No two sets are more similar than this: their parities differ at most where a token is in only one of them."""
-    n = sum(np.ascontiguousarray(side[:, :8]).view(np.int64)[:, 0] for side in (x, y))
-    apart = np.bitwise_count(x[:, 8:] ^ y[:, 8:]).sum(axis=1, dtype=np.int64)
-    return (n - apart) / np.maximum(n + apart, 1)
+    """No two sets are more similar than this: sizes and parities differ at most where a token is in only one of them."""
+    n, m = (np.ascontiguousarray(side[:, :8]).view(np.int64)[:, 0] for side in (x, y))
+    apart = np.maximum(np.bitwise_count(x[:, 8:] ^ y[:, 8:]).sum(axis=1, dtype=np.int64), np.abs(n - m))
+    return (n + m - apart) / np.maximum(n + m + apart, 1)
 
 
 def shared_buckets(sets: DataFrame, percent: int) -> DataFrame:
@@ -111,7 +111,7 @@ def join_similar_sets(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     # A smaller set shares too little with any other than its own copies: one further token is too much.
     large = distinct.where(F.col("n") * (100 - percent) >= percent).select("doc_id", "n", "prefix", "sketch")
     likeness = Likeness(greatest_similarity, percent / 100 - 1e-9, NEVER, percent / 100)
-    groups = similar_groups(large, shared_buckets(large, percent), repeated, lambda wanted: run_hashes(docs, wanted, tokens), likeness)
+    groups = similar_groups(large, shared_buckets(large, percent), repeated, lambda wanted: run_hashes(docs, wanted, tokens), likeness, similar_in_families)
     sizes = sets.groupBy("doc_id").agg(F.max("n").alias("n_shingles"))
     grouped = sizes.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     return grouped.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))

@@ -57,10 +57,11 @@ def families(prose):
     return list(enumerate(rows))
 
 
-@pytest.mark.parametrize("rare,tile", [(50, 8000), (3, 20)])
-def test_components_equal_all_pairs(documents, families, monkeypatch, rare, tile):
+@pytest.mark.parametrize("rare,tile,runs", [(50, 8000, 1 << 19), (3, 20, 3000)])
+def test_components_equal_all_pairs(documents, families, monkeypatch, rare, tile, runs):
     monkeypatch.setattr(shingle_join, "RARE", rare)
     monkeypatch.setattr(linkage, "TILE_DOCUMENTS", tile)
+    monkeypatch.setattr(linkage, "TILE_RUNS", runs)
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in join_similar_sets(documents(families)).collect()}
     assert got == _components(families)
 
