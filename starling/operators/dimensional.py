@@ -77,6 +77,14 @@ def number_distributed(
     )
 
 
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
+    """``frame``, built now and marked for broadcast if it has up to ``SMALL_DIMENSION`` rows, else as it is."""
+    rows = frame.limit(SMALL_DIMENSION + 1).collect()
+    if len(rows) > SMALL_DIMENSION:
+        return frame
+    return F.broadcast(frame.sparkSession.createDataFrame(rows, frame.schema))
+
+
 def lookup_key(
     fact: DataFrame,
     dim: DataFrame,
@@ -90,10 +98,7 @@ def lookup_key(
     A dimension of up to ``SMALL_DIMENSION`` rows is built first and broadcast,
     so the fact rows stay where they are; a larger one is joined by shuffle.
     """
-    renamed = dim.select(F.col(key), *[F.col(c).alias(f"_dim_{c}") for c in on])
-    rows = renamed.limit(SMALL_DIMENSION + 1).collect()
-    if len(rows) <= SMALL_DIMENSION:
-        renamed = F.broadcast(dim.sparkSession.createDataFrame(rows, renamed.schema))
+    renamed = broadcast_if_small(dim.select(F.col(key), *[F.col(c).alias(f"_dim_{c}") for c in on]))
     condition = [fact[c] == renamed[f"_dim_{c}"] for c in on]
     joined = fact.join(renamed, condition, "left")
     return joined.drop(*[f"_dim_{c}" for c in on])

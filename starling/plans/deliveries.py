@@ -14,6 +14,8 @@ from starling.schemas import LISTING_COLUMNS
 from starling.session import scratch_root
 from starling.sources import ledger, tables
 
+SPREAD = 1024  # parts of the rows that no uniqueness rule compares
+
 
 def first_deliveries(snapshots: DataFrame) -> DataFrame:
     """Each distinct row of a run once, with the time it first landed and how often it came."""
@@ -30,6 +32,7 @@ def judge_rows(snapshots: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
     Uniqueness is judged last, among rows that break nothing else: of those of
     one run with the same value the newest stays, ties to the greatest row.
+    Rows out of that contest, such as all those without an id, are spread over tasks.
     """
     broken = []
     for rule in rules:
@@ -48,11 +51,12 @@ def judge_rows(snapshots: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     )
     for rule in rules:
         if rule.rule == "unique":
-            valid = F.size("broken") == 0
-            newest = Window.partitionBy("run_label", rule.column, valid).orderBy(
+            contests = (F.size("broken") == 0) & F.col(rule.column).isNotNull()
+            group = F.when(~contests, F.pmod(F.xxhash64(*LISTING_COLUMNS), F.lit(SPREAD)))
+            newest = Window.partitionBy("run_label", rule.column, group).orderBy(
                 F.desc("ingested_at"), *[F.desc_nulls_last(c) for c in LISTING_COLUMNS]
             )
-            again = valid & F.col(rule.column).isNotNull() & (F.col("_place") > 1)
+            again = contests & (F.col("_place") > 1)
             judged = judged.withColumn("_place", F.row_number().over(newest)).withColumn(
                 "broken", F.when(again, F.array(F.lit(rule.rule_id))).otherwise(F.col("broken"))
             ).drop("_place")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from starling.functions.dates import iso_date, review_date, run_time, us_date
 from starling.functions.text import fold_spacing
+from starling.operators.dimensional import broadcast_if_small
 from starling.schemas import LISTING_ATTRIBUTES, LISTING_COLUMNS
 from starling.sources import tables
 
@@ -112,7 +113,7 @@ def multi_listing_host_share(snapshots: DataFrame) -> DataFrame:
         .where(F.col("listings") >= 2)
         .select("run_label", "host_id", F.lit(True).alias("_multi"))
     )
-    flagged = rows.join(multi, ["run_label", "host_id"], "left")
+    flagged = rows.join(broadcast_if_small(multi), ["run_label", "host_id"], "left")
     out = flagged.groupBy("run_label", "neighbourhood_group").agg(
         F.count_distinct("id").alias("listings"),
         F.count_distinct(F.when(F.col("_multi"), F.col("id"))).alias("multi_host_listings"),
@@ -164,14 +165,14 @@ def last_review_format_audit(snapshots: DataFrame) -> DataFrame:
 def price_outliers_zscore(snapshots: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Rows more than ``threshold`` population standard deviations from their group mean.
 
-    Group statistics (one row per run and room type) are joined back to the
+    Group statistics (one row per run and room type) are broadcast to the
     rows rather than computed by a window over each group.
     """
     rows = delivered_rows(snapshots).where(F.col("price").isNotNull() & F.col("room_type").isNotNull())
     stats = rows.groupBy("run_label", "room_type").agg(
         F.avg("price").alias("mean_price"), F.stddev_pop("price").alias("stddev_price")
     )
-    joined = rows.select("run_label", "id", "room_type", "price").join(stats, ["run_label", "room_type"])
+    joined = rows.select("run_label", "id", "room_type", "price").join(broadcast_if_small(stats), ["run_label", "room_type"])
     z = (F.col("price") - F.col("mean_price")) / F.col("stddev_price")
     return joined.where(
         (F.col("stddev_price") > 0)

@@ -190,8 +190,9 @@ def species_fetch_from_tables(spark: SparkSession, base: str) -> DataFrame:
 def missing_answers(lists: DataFrame, responses: DataFrame, template: str = rest.DEFAULT_URL_TEMPLATE) -> DataFrame:
     """Per list and distinct key: the latest accepted answer stored before the list was made, or the address to ask.
 
-    Lists and answers of a key are put in order of time, and each list takes the
-    last answer before it, so a key in many lists is not joined with every answer.
+    Each list takes the last answer before it on its own day or, if there is none, the
+    last one of the days before.  So exact times are put in order for one key and day
+    only, and a key with very many answers counts once a day beyond that.
     """
     keys = rest.split_keys(lists, keep=["list_id", "created_at"]).groupBy("list_id", "created_at", "key").agg(
         F.count("*").alias("occurrences")
@@ -203,8 +204,13 @@ def missing_answers(lists: DataFrame, responses: DataFrame, template: str = rest
         "key", F.col("fetched_at").alias("_at"), F.lit(1).alias("_kind"), F.lit(None).cast("long").alias("list_id"),
         F.lit(None).cast("long").alias("occurrences"), answer.alias("_answer"),
     )
-    before = Window.partitionBy("key").orderBy("_at", "_kind").rowsBetween(Window.unboundedPreceding, 0)
-    latest = asked.unionByName(answered).withColumn("_latest", F.max("_answer").over(before)).where("_kind = 0")
+    events = asked.unionByName(answered).withColumn("_day", F.to_date("_at"))
+    earlier = Window.partitionBy("key").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = events.groupBy("key", "_day").agg(F.max("_answer").alias("_answer"), F.min("_kind").alias("_kind"))
+    carried = days.withColumn("_carried", F.max("_answer").over(earlier)).where("_kind = 0").select("key", "_day", "_carried")
+    before = Window.partitionBy("key", "_day").orderBy("_at", "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    today = events.withColumn("_today", F.max("_answer").over(before)).where("_kind = 0")
+    latest = today.join(carried, ["key", "_day"]).withColumn("_latest", F.coalesce("_today", "_carried"))
     encoded = F.url_encode("key")
     for form, plain in (("+", "%20"), ("*", "%2A"), ("%7E", "~")):  # where forms and addresses differ
         encoded = F.replace(encoded, F.lit(form), F.lit(plain))
