@@ -19,6 +19,7 @@ it ends in the same state as one uninterrupted run.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -27,13 +28,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starling.plans import species
-from starling.schemas import SPECIES_SCHEMA
-from starling.session import scratch_root
+from starling.schemas import RESPONSE_SCHEMA, SPECIES_SCHEMA
+from starling.session import checkpoint_dir, scratch_root
 from starling.sources import catalog, ledger, rest, snapshots, tables
 
 STEPS = ("fetch", "snapshot", "staging", "refined")
 
 SPECIES_DATASET = "species"
+BATCH_REQUESTS = 10_000  # requests whose answers are recorded together
 
 # Maps request rows (list_id, position, key, url) to response rows.
 Responder = Callable[[DataFrame], DataFrame]
@@ -65,26 +67,48 @@ def key_requests(spark: SparkSession, keys: str, url_template: str, list_id: int
     return rest.with_urls(rest.split_keys(lists), url_template)
 
 
-def answered_requests(spark: SparkSession, requests: DataFrame, respond: Responder, folder: str) -> DataFrame:
+def stored_answers(spark: SparkSession, folder: str) -> DataFrame | None:
+    """All responses kept in ``folder``, with the time ``fetched_at`` at which each batch was complete."""
+    versions = ledger.recorded(spark, f"{folder}/_versions")
+    if not versions:
+        return None
+    times = spark.createDataFrame(list(versions.items()), "_version string, _at string")
+    rows = spark.read.parquet(*[f"{folder}/{v}" for v in versions])
+    rows = rows.withColumn("_version", F.regexp_extract("_metadata.file_path", "(v-[0-9a-f]+)/[^/]*$", 1))
+    at = F.col("_at").cast("timestamp_ntz").alias("fetched_at")
+    return rows.join(F.broadcast(times), "_version").select(*RESPONSE_SCHEMA.names, "response_id", at)
+
+
+def answered_requests(
+    spark: SparkSession, requests: DataFrame, respond: Responder, folder: str, batch: int = BATCH_REQUESTS, last_id: int = 0
+) -> DataFrame:
     """The responses to ``requests``, asking only for those that ``folder`` has no answer to.
 
-    New responses are added to the folder as one version and recorded when
-    complete.  A request that got no answer is asked again the next time.
+    Requests go out in batches of about ``batch``.  Each adds a version to the folder and is
+    recorded when complete, so a run that was stopped repeats its last batch at most.
+    A request that got no answer is asked again the next time.  New responses get
+    ids above ``last_id``.
     """
-    versions = ledger.recorded(spark, f"{folder}/_versions")
     request = ["list_id", "position", "url"]
-    known = None
-    if versions:
-        stored = spark.read.parquet(*[f"{folder}/{v}" for v in versions])
+    stored, known = stored_answers(spark, folder), None
+    if stored is not None:
         known = stored.where(F.col("status") != rest.NO_ANSWER).join(requests.select(*request), request, "left_semi")
         requests = requests.join(known, request, "left_anti")
-        if requests.isEmpty():
-            return known
-    version = f"v-{uuid.uuid4().hex[:12]}"
-    respond(requests).write.parquet(f"{folder}/{version}")
-    ledger.record(spark, f"{folder}/_versions", {version: "complete"})
-    new = spark.read.parquet(f"{folder}/{version}")
-    return new if known is None else known.unionByName(new)
+    checkpoint_dir(spark)
+    waiting = requests.checkpoint()
+    count = waiting.count()
+    if known is not None and not count:
+        return known.select(*RESPONSE_SCHEMA.names)
+    parts, versions = -(-count // batch) or 1, []
+    for part in range(parts):
+        version = f"v-{uuid.uuid4().hex[:12]}"
+        answers = respond(waiting.where(F.pmod(F.xxhash64("list_id", "position"), F.lit(parts)) == part))
+        answers.withColumn("response_id", F.monotonically_increasing_id() + (last_id + 1)).write.parquet(f"{folder}/{version}")
+        ledger.record(spark, f"{folder}/_versions", {version: dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).isoformat()})
+        versions.append(f"{folder}/{version}")
+        last_id = spark.read.parquet(versions[-1]).agg(F.max("response_id")).first()[0] or last_id
+    new = spark.read.parquet(*versions).select(*RESPONSE_SCHEMA.names)
+    return new if known is None else known.select(*RESPONSE_SCHEMA.names).unionByName(new)
 
 
 def table_names(database: str) -> dict[str, str]:
@@ -226,14 +250,20 @@ def species_incremental_fetch_job(
 ) -> DataFrame:
     """Ask once for each key that a list lacks an answer to, keep the answers in ``folder``, and return the report.
 
-    A request that fails is kept as a rejected key, and a restart asks only for
-    what has no answer yet.
+    ``responses`` are answers stored elsewhere.  Those in ``folder`` count as well, so a list made
+    after a key was answered doesn't ask for it again.  A request that fails is kept
+    as a rejected key, and a restart asks only for what has no answer yet.
     """
-    report = missing_answers(lists, responses)
+    columns = ["key", "status", "fetched_at", "response_id"]
+    stored, own = responses.select(*columns), stored_answers(spark, folder)
+    if own is not None:
+        stored = stored.unionByName(own.select(*columns))
+    report = missing_answers(lists, stored)
     missing = report.where("request_url IS NOT NULL").select("list_id", "key")
     keys = rest.split_keys(lists).groupBy("list_id", "key").agg(F.min("position").alias("position"))
-    requests = rest.with_urls(keys.join(missing, ["list_id", "key"], "left_semi"))
-    answered_requests(spark, requests.select("list_id", "position", "key", "url"), respond, folder)
+    requests = rest.with_urls(keys.join(missing, ["list_id", "key"], "left_semi")).select("list_id", "position", "key", "url")
+    last_id = stored.agg(F.max("response_id")).first()[0] or 0
+    answered_requests(spark, requests, respond, folder, last_id=last_id)
     return report
 
 

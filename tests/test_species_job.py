@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 import tempfile
@@ -105,6 +106,47 @@ def test_restart_requests_only_what_has_no_answer(spark, scratch):
     assert sorted((r.key, r.status) for r in result.rejected.collect()) == [(" beta", 404), ("élan", 404)]
 
 
+def test_a_later_list_reuses_answers(spark, scratch):
+    root = tempfile.mkdtemp(prefix="species-", dir=scratch)
+    log_path = f"{root}/calls"
+    respond = species_elt.http_responder(make_service(log_path, BODIES), partitions=2)
+    nothing = spark.createDataFrame([], "key string, status int, fetched_at timestamp_ntz, response_id long")
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+    def ask(list_id, keys, created):
+        open(log_path, "w").close()
+        lists = spark.createDataFrame([(list_id, keys, created)], "list_id long, keys string, created_at timestamp_ntz")
+        report = species_elt.species_incremental_fetch_job(spark, lists, nothing, respond, f"{root}/answers").collect()
+        with open(log_path, encoding="utf-8") as log:
+            return sorted(line.strip().rsplit("/", 1)[1] for line in log), {r.key for r in report if r.response_id is not None}
+
+    first = ask(1, "alpha,beta,alpha,nope", now - dt.timedelta(hours=1))
+    assert first == (["alpha", "beta", "nope"], set())
+    assert ask(1, "alpha,beta,alpha,nope", now - dt.timedelta(hours=1)) == ([], set())  # started again
+    assert ask(2, "beta,gamma,nope", now + dt.timedelta(hours=1)) == (["gamma", "nope"], {"beta"})
+
+
+def test_a_stopped_fetch_repeats_its_last_batch_only(spark, scratch):
+    folder = tempfile.mkdtemp(prefix="species-", dir=scratch) + "/answers"
+    requests = species_elt.key_requests(spark, ",".join(f"k{n}" for n in range(40)), TEMPLATE)
+    asked = []
+
+    def respond(rows, stop_at=None):
+        if len(asked) == stop_at:
+            raise ConnectionError("stopped for the test")
+        asked.append({r.position for r in rows.collect()})
+        return rows.selectExpr("*", "200 AS status", "'{}' AS body")
+
+    with pytest.raises(ConnectionError):
+        species_elt.answered_requests(spark, requests, lambda rows: respond(rows, 2), folder, batch=10)
+    before = set().union(*asked)
+    got = species_elt.answered_requests(spark, requests, respond, folder, batch=10)
+    assert 0 < len(before) < 40 and before.isdisjoint(set().union(*asked[2:]))
+    assert sorted(r.position for r in got.collect()) == list(range(40))
+    ids = [r.response_id for r in species_elt.stored_answers(spark, folder).collect()]
+    assert len(set(ids)) == 40
+
+
 def test_a_failed_connection_is_a_rejected_key(spark):
     # No name ends in .invalid, so these made-up requests cannot connect.
     requests = rest.with_urls(rest.split_keys(spark.createDataFrame([(1, "a b,ü")], "list_id long, keys string")), TEMPLATE)
