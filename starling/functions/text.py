@@ -22,7 +22,7 @@ def title_case(col: Column | str) -> Column:
     pieces = F.regexp_extract_all(c, F.lit(_WORD_OR_SEPARATOR), 0)
     cased = F.transform(
         pieces,
-        lambda t: F.concat(F.upper(F.substring(t, 1, 1)), F.lower(F.substring(t, 2, 1 << 30))),
+        lambda t: F.concat(F.upper(F.substring(t, 1, 1)), F.lower(F.substr(t, F.lit(2)))),
     )
     return F.when(c.isNull(), F.lit(None).cast("string")).otherwise(F.array_join(cased, ""))
 
