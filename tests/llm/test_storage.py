@@ -9,6 +9,7 @@ from hashlib import sha256
 
 import numpy as np
 
+from starling.llm import vector_search
 from starling.llm.archives import build_index, find_captures, read_captures, url_key, write_archives
 from starling.llm.sharding import write_shuffled_shards
 from starling.llm.vector_search import nearest
@@ -105,6 +106,21 @@ def test_vector_search_finds_neighbours_of_isolated_vectors(spark):
         assert hits / (10 * len(queries)) >= 0.9
 
 
+def test_vector_search_over_many_small_clusters_and_split_shards(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "SHARD_ROWS", 300)
+    random = np.random.default_rng(5)
+    centres = random.normal(size=(300, 24))
+    points = centres[np.arange(6000) % 300] + 0.2 * random.normal(size=(6000, 24))
+    points[::3] = points[0] + 1e-3 * random.normal(size=(2000, 24))  # a third of all rows in one cell
+    points /= np.sqrt((points**2).sum(axis=1, keepdims=True))
+    rows = [(i, p.tolist()) for i, p in enumerate(points)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest(vectors, vectors.where("vec_id % 100 = 1"), k=10).collect()
+    queries = range(1, 6000, 100)
+    hits = sum(len({r.vec_id for r in found if r.query_id == query} & set(_exact(rows, query, 10))) for query in queries)
+    assert hits / (10 * len(queries)) >= 0.9
+
+
 def test_vector_search_over_odd_vectors(spark):
     rows = [
         (1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [1.0, 0.0]), (3, [1.0, 0.0]), (4, [0.0, 2.0]), (5, [-1.0, 0.5]),
