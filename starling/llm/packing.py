@@ -7,6 +7,7 @@ sequence.  The linear program over all configurations is solved by
 multiplicative weights: lengths still short of cover weigh more, and a knapsack
 dynamic program finds the configuration of greatest weight.  The solution is
 rounded down to whole sequences, and what is left over goes where it fits best.
+Sequences that rounding left too empty are taken apart first, if that saves some.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ from starling.sources.tables import read_table
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, nth long"
 PLACED = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
 CLASSES = 512
+LARGE_FIRST = 1.1  # small pieces are kept for the gaps: a size weighs a little more than its tokens
 
 
 def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
@@ -70,9 +72,9 @@ def _heaviest(weights: np.ndarray) -> np.ndarray:
     best = np.zeros(room + 1)
     taken = np.zeros(room + 1, np.int64)
     for c in range(1, room + 1):
-        values = best[c - 1 :: -1] + weights[1 : c + 1]
-        taken[c] = u = int(values.argmax()) + 1
-        best[c] = values[u - 1]
+        values = best[:c] + weights[c:0:-1]  # the largest size first, which wins ties
+        last = int(values.argmax())
+        taken[c], best[c] = c - last, values[last]
     sizes = []
     while room > 0:
         sizes.append(taken[room])
@@ -89,7 +91,7 @@ def configurations(demand: np.ndarray, rounds: int = 1200, rate: float = 12.0) -
     expected = (demand * size).sum() / (len(demand) - 1) / rounds  # sequences that a round stands for
     share = expected / np.maximum(demand, 1)
     for _ in range(rounds):
-        weights = np.where(wanted, np.exp(-rate * (cover - cover[wanted].min())) * size, 0)
+        weights = np.where(wanted, np.exp(-rate * (cover - cover[wanted].min())) * size**LARGE_FIRST, 0)
         taken = _heaviest(weights)
         taken = taken[wanted[taken]]
         np.add.at(cover, taken, share[taken])
@@ -138,7 +140,20 @@ def plan_sequences(histogram: dict[int, int], capacity: int) -> list[tuple[int,
                 left[length] -= n * many
                 if not left[length]:
                     classes[-(-length // unit)].remove(length)
-    return _best_fit(groups, left, capacity)
+    return min((_best_fit(*_without_gaps(groups, left, gap), capacity) for gap in (capacity, 4 * unit, unit, 0)), key=_sequences)
+
+
+def _sequences(groups: list[tuple[int, list[int]]]) -> int:
+    return sum(many for many, _ in groups)
+
+
+def _without_gaps(groups: list[tuple[int, int, list[int]]], left: dict[int, int], gap: int) -> tuple[list[tuple[int, int, list[int]]], dict[int, int]]:
+    """Take sequences with more room than ``gap`` apart: their pieces are left over again."""
+    left = dict(left)
+    for _, many, inside in (group for group in groups if group[0] > gap):
+        for length in inside:
+            left[length] += many
+    return [group for group in groups if group[0] <= gap], left
 
 
 def _best_fit(groups: list[tuple[int, int, list[int]]], left: dict[int, int], capacity: int) -> list[tuple[int, list[int]]]:

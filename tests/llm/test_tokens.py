@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+from bisect import bisect_left, insort
+from collections import Counter
 from zlib import crc32
 
 import numpy as np
@@ -73,3 +75,30 @@ def test_plans_place_each_piece_once(seed):
             placed[length] = placed.get(length, 0) + many
     assert placed == histogram
     assert len(placements(groups)) == sum(len(inside) for _, inside in groups)
+
+
+def _best_fit_decreasing(lengths, capacity):
+    rooms = []
+    for length in sorted(lengths, reverse=True):
+        at = bisect_left(rooms, length)
+        room = rooms.pop(at) if at < len(rooms) else capacity
+        insort(rooms, room - length)
+    return len(rooms)
+
+
+@pytest.mark.parametrize("spread", ["even", "narrow", "skewed", "long"])
+def test_plans_need_no_more_sequences_than_best_fit(spread):
+    random = np.random.default_rng(8)
+    lengths = {
+        "even": random.integers(1, 4097, 20_000),
+        "narrow": random.integers(1200, 1500, 20_000),
+        "skewed": np.clip(random.lognormal(6, 1.2, 20_000).astype(int), 1, 4096),
+        "long": 1 + (4095 * random.beta(5, 2, 20_000)).astype(int),
+    }[spread].tolist()
+    groups = plan_sequences(Counter(lengths), 4096)
+    assert sum(many for many, _ in groups) <= _best_fit_decreasing(lengths, 4096)
+    placed = Counter()
+    for many, inside in groups:
+        assert many > 0 and sum(inside) <= 4096
+        placed.update({length: many * n for length, n in Counter(inside).items()})
+    assert placed == Counter(lengths)
