@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from starling.llm.linkage import Likeness, similar_groups, similar_in_families
 from starling.llm.near_duplicates import run_hashes, shingles
-from starling.llm.storage import stored
+from starling.llm.storage import stored, with_likely
 from starling.llm.words import blocks
 from starling.sources.tables import read_table
 
@@ -81,8 +81,10 @@ def shared_buckets(sets: DataFrame, percent: int) -> DataFrame:
     alone = found.where("holders = 1").groupBy("doc_id").agg(F.count("*").alias("alone")).join(several, "doc_id", "left_anti")
     # A similar set shares all but a tenth of the extended prefix, or of its own if that ends earlier.
     least_common = F.expr(f"(n * {percent} div 100) * {100 - percent} div 100 + 2")
-    related = sets.join(alone, "doc_id", "left").where(F.size("prefix") - F.coalesce("alone", F.lit(0)) >= least_common)
-    related = stored(related.select("doc_id", "prefix", lacking.alias("lacking")), "related-sets")
+    widths = sets.select("doc_id", (F.size("prefix") - least_common).alias("spare")).join(alone, "doc_id", "left")
+    enough = stored(widths.where("spare >= coalesce(alone, 0)").select("doc_id").distinct(), "related-ids")
+    likely = with_likely(sets, enough, "doc_id", "related").where("related")  # few prefixes are left to send
+    related = stored(likely.join(enough, "doc_id", "left_semi").select("doc_id", "prefix", lacking.alias("lacking")), "related-sets")
 
     single = related.select("doc_id", F.explode(F.slice("prefix", 1, F.col("lacking").cast("int") + 1)).alias("bucket"))
     holders = stored(single.groupBy("bucket").agg(F.count("*").alias("holders")).where("holders > 1"), "shared-tokens")
@@ -104,10 +106,13 @@ def join_similar_sets(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     greatest of their sizes and the links of all.
     """
     sets = stored(token_sets(docs, percent), "token-sets")
-    copies = sets.where("n > 0").groupBy("copy").agg(F.min_by(F.struct("doc_id", "n", "prefix", "sketch"), "doc_id").alias("one"))
-    distinct = stored(copies.select("copy", "one.*"), "distinct-sets")
-    same = sets.select("doc_id", "copy").join(distinct.select("copy", F.col("doc_id").alias("first")), "copy")
-    repeated = same.where("doc_id <> first").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
+    copies = sets.where("n > 0").groupBy("copy").agg(F.min("doc_id").alias("first"), F.count("*").alias("rows"))
+    several = stored(copies.where("rows > 1").select("copy", "first"), "repeated-sets")
+    marked = with_likely(sets.where("n > 0"), several, "copy", "again")
+    again = marked.where("again").drop("again").join(several, "copy", "left")
+    firsts = again.where("first IS NULL OR doc_id = first").drop("first").dropDuplicates(["copy", "doc_id"])
+    distinct = stored(marked.where("NOT again").drop("again").unionByName(firsts), "distinct-sets")
+    repeated = sets.select("doc_id", "copy").join(several, "copy").where("doc_id <> first").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
     # A smaller set shares too little with any other than its own copies: one further token is too much.
     large = distinct.where(F.col("n") * (100 - percent) >= percent).select("doc_id", "n", "prefix", "sketch")
     likeness = Likeness(greatest_similarity, percent / 100 - 1e-9, NEVER, percent / 100)
