@@ -20,7 +20,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IndexToString, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling.operators.graph import connected_components
@@ -109,16 +109,19 @@ PRICE_FEATURES_NUMERIC = [
 ]
 
 
+def _finite(column: str) -> Column:
+    """The column as a double; NULL, NaN and infinite values are 0, since models take finite inputs only."""
+    value = F.col(column).cast("double")
+    return F.when(F.abs(value) < F.lit(float("inf")), value).otherwise(F.lit(0.0))
+
+
 def _price_frame(listings: DataFrame) -> DataFrame:
-    """Model inputs: area and room type as text, counts as log1p of their value (NULL as 0)."""
+    """Model inputs: area and room type as text, counts as log1p of their value (missing ones as 0)."""
     return listings.select(
         "id", "run_label", "price",
         F.coalesce("neighbourhood_group", F.lit("(none)")).alias("area"),
         F.coalesce(F.trim(F.lower("room_type")), F.lit("(none)")).alias("kind"),
-        *[
-            F.log1p(F.greatest(F.coalesce(F.col(c).cast("double"), F.lit(0.0)), F.lit(0.0))).alias(c)
-            for c in PRICE_FEATURES_NUMERIC
-        ],
+        *[F.log1p(F.greatest(_finite(c), F.lit(0.0))).alias(c) for c in PRICE_FEATURES_NUMERIC],
     )
 
 

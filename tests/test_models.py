@@ -39,6 +39,18 @@ def test_room_types_can_be_learned_over_hundreds_of_areas(spark):
     assert found.where("room_type <> predicted_room_type").count() < 20
 
 
+def _with_odd_review_rates(spark, data_root):
+    """Listings of which some have a review rate that is not a number or infinite, as made up for the test."""
+    rate = F.expr("CASE id % 10 WHEN 0 THEN double('NaN') WHEN 1 THEN double('Infinity') WHEN 2 THEN NULL ELSE reviews_per_month END")
+    return tables.listing_snapshots(spark, f"{data_root}/sf0.001").withColumn("reviews_per_month", rate)
+
+
+def test_prices_are_predicted_despite_review_rates_that_are_no_numbers(spark, data_root):
+    snapshots = _with_odd_review_rates(spark, data_root)
+    predicted = models.listing_price_model(snapshots)
+    assert predicted.where("abs(predicted_price) < double('Infinity')").count() == models.latest_listings(snapshots).count()
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
 def test_geo_clusters_assign_each_listing_to_its_nearest_centroid(spark, data_root, folder):
     snapshots = tables.listing_snapshots(spark, f"{data_root}/{folder}")
