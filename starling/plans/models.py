@@ -178,7 +178,7 @@ def _room_frame(listings: DataFrame) -> DataFrame:
     return listings.select(
         "id", "run_label", "room_type",
         F.coalesce("neighbourhood_group", F.lit("(none)")).alias("area"),
-        *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in ROOM_FEATURES_NUMERIC],
+        *[_finite(c).alias(c) for c in ROOM_FEATURES_NUMERIC],
     )
 
 

@@ -115,3 +115,9 @@ def test_room_type_imputation_fills_every_irregular_value(spark, data_root, fold
         assert r.imputed == (r.room_type not in models.STANDARD_ROOM_TYPES)
         if not r.imputed:
             assert r.room_type_filled == r.room_type
+
+
+def test_room_types_are_filled_despite_review_rates_that_are_no_numbers(spark, data_root):
+    snapshots = _with_odd_review_rates(spark, data_root)
+    filled = models.room_type_imputation(snapshots).where(F.col("room_type_filled").isin(models.STANDARD_ROOM_TYPES))
+    assert filled.count() == models.latest_listings(snapshots).count()
