@@ -7,7 +7,7 @@ window: a window never spans a whole run or a whole host.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starling.functions.dates import iso_date, review_date, run_time, us_date
@@ -433,15 +433,24 @@ def price_change_between_runs(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def _version_digest(rows: DataFrame) -> Column:
+    """``version``: the MD5 digest of the 15 attributes, equal where they are equal (also NULL, NaN and both zeros)."""
+    kinds = rows.select(*LISTING_ATTRIBUTES).dtypes
+    texts = [(F.col(c) + F.lit(0.0) if kind == "double" else F.col(c)).cast("string") for c, kind in kinds]
+    sized = [F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]
+    return F.unhex(F.md5(F.concat(*sized))).alias("version")
+
+
 def snapshot_diff(snapshots: DataFrame) -> DataFrame:
     """inserted / deleted / updated ids between each run and the run before it.
 
     An id's version set is its distinct rows over the 15 attributes.  Grouping by
-    (run, id, version) shows the versions that only one of two runs holds.
+    (run, id, version) shows the versions that only one of two runs holds.  A version is
+    grouped by its digest, so memory does not depend on how long its texts are.
     """
     runs = _consecutive_runs(snapshots)
-    versions = snapshots.where(F.col("id").isNotNull()).select("run_label", "id", *LISTING_ATTRIBUTES).distinct()
-    per_version = _for_own_and_next_run(versions, runs).groupBy("run_no", "id", *LISTING_ATTRIBUTES).agg(
+    versions = snapshots.where(F.col("id").isNotNull()).select("run_label", "id", _version_digest(snapshots)).distinct()
+    per_version = _for_own_and_next_run(versions, runs).groupBy("run_no", "id", "version").agg(
         F.max("now").alias("now"), F.min("now").alias("least")
     )
     per_id = per_version.groupBy("run_no", "id").agg(

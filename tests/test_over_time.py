@@ -8,9 +8,11 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from starling.operators.spelling import one_edit_apart
-from starling.plans import areas, drift, hosts
+from starling.plans import areas, drift, hosts, reports
+from starling.schemas import LISTING_ATTRIBUTES, LISTING_COLUMNS, LISTING_SCHEMA
 from tests.oracle import assert_same, run_duckdb
 
 FOLDERS = ["sf0.001", "odd"]
@@ -108,3 +110,14 @@ def test_drift_of_made_up_bodies(spark):
     assert found["r1", "$.tags[].id", "string"] == (1, 0, "added") and found["r2", "$.tags[]", "boolean"] == (1, 0, "added")
     assert found["r1", "$.name", "null"] == (1, 0, "added") and found["r4", "$[][]", "number"] == (1, 0, "added")
     assert len(found) == len(got) and all(key[0] != "r3" for key in found)
+
+
+def test_versions_have_one_digest_exactly_if_their_attributes_are_equal(spark):
+    # Made-up listings: pairs that count as equal, and pairs that differ only in where a text or a NULL stands.
+    empty = dict.fromkeys(LISTING_ATTRIBUTES)
+    same = [({"latitude": 0.0}, {"latitude": -0.0}), ({"reviews_per_month": float("nan")},) * 2]
+    different = [({"name": "a"}, {"host_name": "a"}), ({"name": ""}, {}), ({"name": "-"}, {}), ({"name": "a1:b"}, {"name": "a", "host_name": "b"})]
+    rows = [tuple({"id": i, **empty, **row}[c] for c in LISTING_COLUMNS) for i, pair in enumerate(same + different) for row in pair]
+    frame = spark.createDataFrame(rows, LISTING_SCHEMA)
+    found = frame.select("id", reports._version_digest(frame)).groupBy("id").agg(F.countDistinct("version")).collect()
+    assert dict(found) == {i: 1 if i < len(same) else 2 for i in range(len(same + different))}
