@@ -57,8 +57,16 @@ def http_responder(transport: rest.Transport | None = None, partitions: int = 8)
 
 
 def recorded_responder(recorded: DataFrame) -> Responder:
-    """Answer requests from recorded responses made for the same URL."""
-    return lambda requests: rest.replay(requests, recorded)
+    """Answer requests from recorded responses made for the same URL.
+
+    Requests come in batches of bounded size, so they are sent to the recorded responses, and
+    only the bodies that answer one of them are moved.
+    """
+    def respond(requests: DataFrame) -> DataFrame:
+        asked = F.broadcast(requests.select("list_id", "position"))
+        return rest.replay(requests, recorded.join(asked, ["list_id", "position"], "left_semi"))
+
+    return respond
 
 
 def key_requests(spark: SparkSession, keys: str, url_template: str, list_id: int = 0) -> DataFrame:

@@ -172,3 +172,11 @@ def test_late_responses_of_a_merged_list_are_counted(spark, data_root, scratch):
     for _ in range(2):
         current = species_elt.species_current_upsert_job(spark, responses, "species_late.now", root)
         assert_same(current, data_dir, species_elt.SPECIES_CURRENT_UPSERT_SQL)
+
+
+def test_only_bodies_that_answer_a_request_are_moved(spark, data_root):
+    recorded = tables.species_responses(spark, f"{data_root}/sf0.001")
+    requests = recorded.select("list_id", "position", "key", "url").limit(5)
+    answers = species_elt.recorded_responder(recorded)(requests)
+    assert answers.where("status > 0").count() == 5
+    assert "LeftSemi, BuildRight" in answers._jdf.queryExecution().toString()
