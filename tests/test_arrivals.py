@@ -48,3 +48,19 @@ def test_alerts_come_and_go(spark, scratch):
     # A row of February arrives late: the gap of listing 3 now starts there, and that of 2 is still too long.
     assert land((3, 1, 3), (2, 1, 3)) == [(2, "202502", "202504"), (3, "202502", None)]
     assert land((2, 2, 4), (1, 4, 4)) == [(3, "202502", None)]
+
+
+def test_listings_share_their_state(spark, scratch):
+    folder = tempfile.mkdtemp(prefix="alerts-", dir=scratch)
+    path, schema, listings = f"{folder}/table", spark.createDataFrame([], SCHEMA).schema, 5 * alerts.GROUPS
+    rows = [(i, RUNS[0], _arrival(RUNS[0])) for i in range(listings)] + [(0, RUNS[2], _arrival(RUNS[2]))]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(path)
+    query = alerts.start_vanished_alerts(spark, read_arrivals(spark, path, schema, "ingested_at"), f"{folder}/log", f"{folder}/progress")
+    try:
+        query.processAllAvailable()
+        kept = max(state["numRowsTotal"] for progress in query.recentProgress for state in progress["stateOperators"])
+    finally:
+        query.stop()
+    assert 0 < kept < listings
+    found = alerts.vanished_alerts(spark, f"{folder}/log")
+    assert found.count() == listings and found.where("returned_in IS NOT NULL").count() == 1
