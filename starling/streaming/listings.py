@@ -174,16 +174,16 @@ def start_latest_state(
 ) -> StreamingQuery:
     """Keep table ``name`` holding the newest row of every listing id.
 
-    Each micro-batch is reduced to one row per id and merged with the table by
-    the same maximum, then the table is switched to the merged version.
+    The rows of each micro-batch and of the table are reduced to one row per id
+    together, then the table is switched to the result.
     """
     rows = read_landing(spark, landing, files_per_batch)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        fresh = newest_rows(batch)
+        known = batch.select(*LATEST_COLUMNS)
         if spark.catalog.tableExists(name):
-            fresh = newest_rows(spark.table(name).select(*LATEST_COLUMNS).unionByName(fresh))
-        catalog.full_refresh_load(spark, fresh.select(*LATEST_COLUMNS), name, root)
+            known = spark.table(name).select(*LATEST_COLUMNS).unionByName(known)
+        catalog.full_refresh_load(spark, newest_rows(known).select(*LATEST_COLUMNS), name, root)
 
     writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     return _trigger(writer, every).start()
