@@ -146,7 +146,7 @@ def find_contamination(
         def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 ids, before, found = batch["doc_id"].to_pylist(), 0, []
-                for texts in blocks(batch["text"].to_pylist()):
+                for texts in blocks(batch["text"]):
                     found += [(ids[before + t], *rest) for part in items for t, *rest in part.matches(texts, coverage)]
                     before += len(texts)
                 types = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.float64()]

@@ -157,7 +157,7 @@ def predict_language(docs: DataFrame, samples: tuple[tuple[str, str], ...], keep
         for batch in batches:
             names: list[str] = []
             scores: list[float] = []
-            for texts in blocks(batch["text"].to_pylist()):
+            for texts in blocks(batch["text"]):
                 best, score = _best(parser(samples), texts) if samples else ([UNKNOWN] * len(texts), [0.0] * len(texts))
                 names += best
                 scores += score

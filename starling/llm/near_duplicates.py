@@ -109,7 +109,7 @@ def sign_documents(docs: DataFrame) -> DataFrame:
         for batch in batches:
             ids = np.array(batch["doc_id"].to_pylist(), np.int64)
             at = 0
-            for texts in blocks(batch["text"].to_pylist()):
+            for texts in blocks(batch["text"]):
                 for some in range(0, len(texts), TEXTS_AT_ONCE):
                     blobs = [t.encode() for t in texts[some : some + TEXTS_AT_ONCE]]
                     elements, first = shingles(blobs)
@@ -142,7 +142,7 @@ def run_hashes(docs: DataFrame, wanted: DataFrame, split: Callable[[list[bytes]]
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             runs = []
-            for texts in blocks(batch["text"].to_pylist()):
+            for texts in blocks(batch["text"]):
                 elements, first = split([t.encode() for t in texts])
                 runs += [np.unique(elements[i:j]).tobytes() for i, j in zip(first, first[1:])]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(runs, pa.binary())], ["doc_id", "runs"])

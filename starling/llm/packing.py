@@ -49,7 +49,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> D
         for batch in batches:
             rows, at = [], 0
             ids = batch["doc_id"].to_pylist()
-            for texts in blocks(batch["text"].to_pylist()):
+            for texts in blocks(batch["text"]):
                 tokens = encode(texts)
                 for a, b in zip(tokens.first[:-1].tolist(), tokens.first[1:].tolist()):
                     own = np.append(tokens.ids[a:b], end_id).astype("<u4")

@@ -75,7 +75,7 @@ def statistics(texts: list[str]) -> np.ndarray:
 def document_statistics(docs: DataFrame) -> DataFrame:
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [row for texts in blocks(batch["text"].to_pylist()) for row in statistics(texts)]
+            rows = [row for texts in blocks(batch["text"]) for row in statistics(texts)]
             stats = pa.array(rows, pa.list_(pa.float64()))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], stats], ["doc_id", "stats"])
 

@@ -119,7 +119,7 @@ def whole_text_hashes(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.
 def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids, before = batch["doc_id"].to_numpy(), 0
-        for texts in blocks(batch["text"].to_pylist()):
+        for texts in blocks(batch["text"]):
             words = find_words([t.encode() for t in texts])
             hashes = word_hashes(words)
             text, _, _, anchor = anchors(words, hashes)

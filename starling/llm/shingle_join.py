@@ -51,7 +51,7 @@ def token_sets(docs: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             ids = batch["doc_id"].to_pylist()
             at = 0
-            for texts in blocks(batch["text"].to_pylist()):
+            for texts in blocks(batch["text"]):
                 elements, first = tokens([t.encode() for t in texts])
                 rows = []
                 for doc_id, i, j in zip(ids[at:], first, first[1:]):

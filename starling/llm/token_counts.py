@@ -33,7 +33,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 2048) -> DataFram
         encode = encoder(tokenizer).encode
         for batch in batches:
             sizes, tokens = [], []
-            for texts in blocks(batch["text"].to_pylist()):
+            for texts in blocks(batch["text"]):
                 sizes += [len(t.encode()) for t in texts]
                 tokens.append(np.diff(encode(texts).first))
             n = np.concatenate(tokens) if tokens else np.empty(0, np.int64)

@@ -8,11 +8,12 @@ one text is never cut, so a very long one makes a block of its own.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 import regex
 
 BLANK, LETTER, NUMBER, OTHER = range(4)
@@ -35,12 +36,12 @@ class Words(NamedTuple):
     first: np.ndarray
 
 
-def blocks(texts: Iterable[str | None], limit: int = BLOCK_BYTES) -> Iterator[list[str]]:
-    """The texts (null: empty), in order, in lists of about ``limit`` characters."""
+def blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[list[str]]:
+    """The texts (null: empty), in order, in lists of about ``limit`` characters; others are not yet copied out."""
     block: list[str] = []
     size = 0
-    for text in texts:
-        text = text or ""
+    for value in texts:
+        text = value.as_py() or ""
         if block and size + len(text) > limit:
             yield block
             block, size = [], 0

@@ -8,12 +8,14 @@ from collections import Counter
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from starling.llm.bpe import BatchEncoder
 from starling.llm.packing import pack, placements, plan_sequences
 from starling.llm.token_counts import count_tokens, vocabulary
+from starling.llm.words import blocks
 
 
 @pytest.fixture(scope="module")
@@ -102,3 +104,7 @@ def test_plans_need_no_more_sequences_than_best_fit(spread):
         assert many > 0 and sum(inside) <= 4096
         placed.update({length: many * n for length, n in Counter(inside).items()})
     assert placed == Counter(lengths)
+
+
+def test_blocks_copy_texts_out_of_their_column_one_block_at_a_time():
+    assert list(blocks(pa.array(["ab", None, "cde", "f"]), limit=4)) == [["ab", ""], ["cde", "f"]]
