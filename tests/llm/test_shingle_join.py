@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from starling.llm import linkage, shingle_join
@@ -71,3 +72,28 @@ def test_components_in_odd_rows(documents, odd_rows):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == _components(odd_rows)
     assert len(got) == 7
     assert join_similar_sets(documents([])).count() == 0
+
+
+@pytest.mark.parametrize("size", [9, 10, 16, 17, 60, 91, 92, 300, 445, 2000])
+def test_sets_just_similar_enough_share_a_combination_wherever_they_differ(size):
+    pick = np.random.default_rng(size)
+    for extra in (0.0, 0.5, 1.0):
+        union = size * 10 // 9
+        apart = union // 10
+        level = next(limit for limit in shingle_join.SIZE_LIMITS if limit > union - apart)
+        classes = ((level - 1) // 9 + 1) * 3 // 2
+        tokens = np.unique(pick.integers(0, 1 << 63, union * 20, dtype=np.uint64))
+        _, each = np.unique(tokens % np.uint64(classes), return_index=True)
+        differing = tokens[each[:apart]]  # every one of them in another class
+        common = pick.permutation(np.setdiff1d(tokens, differing))[: union - apart]
+        cut = int(apart * extra)
+        a, b = (shingle_join.token_combinations(np.union1d(common, own), 90) for own in (differing[:cut], differing[cut:]))
+        assert len(np.intersect1d(a, b))
+
+
+def test_documents_with_a_common_passage_are_not_compared(documents, prose):
+    passage = prose(1, 60)
+    rows = [(i, f"{prose(100 + i, 100)} {passage} {prose(300 + i, 100)}") for i in range(60)]
+    rows.append((60, f"{rows[7][1]} end"))
+    sets = shingle_join.token_sets(documents(rows), 90)
+    assert {r.doc_id for r in shingle_join.shared_buckets(sets).collect()} == {7, 60}
