@@ -99,6 +99,7 @@ def read_store(spark: SparkSession, store: str) -> DataFrame:
 # Row counts per run in event time.
 
 RUN_COUNT_COLUMNS = ["run_label", "run_time", "row_count"]
+RUN_STATE_PARTITIONS = 8
 
 
 def _upsert_by_key(spark: SparkSession, updates: DataFrame, name: str, root: str, key: list[str]) -> None:
@@ -131,6 +132,10 @@ def start_run_counts(
     Each micro-batch emits the runs whose counts changed (update mode) and the
     table takes the new counts, so replaying a batch writes the same values
     again.
+
+    The state has one row per run, and rows are counted before they are sent,
+    so a few partitions hold it however many rows arrive.  Each further one
+    would cost every micro-batch a task and a state file.
     """
     rows = read_landing(spark, landing, files_per_batch).select(
         "run_label", run_time(F.col("run_label")).cast("timestamp").alias("run_time")
@@ -142,10 +147,17 @@ def start_run_counts(
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _upsert_by_key(spark, batch.select(*RUN_COUNT_COLUMNS), name, root, ["run_label"])
+        updates = batch.select(*RUN_COUNT_COLUMNS).persist()  # read twice, but counted once
+        _upsert_by_key(spark, updates, name, root, ["run_label"])
+        updates.unpersist()
 
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
-    return _trigger(writer, every).start()
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(min(int(partitions), RUN_STATE_PARTITIONS)))
+    try:
+        return _trigger(writer, every).start()  # the query keeps the settings it is started with
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
 
 
 # ---------------------------------------------------------------------------
