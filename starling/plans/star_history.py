Star schema over all runs: find frequent keys without shuffling the fact rows

Symptom: listing_star_schema_history still shuffled 512 MB for 47 MB of snapshots.
Evidence: To find the ids and hosts with very many rows, it counted all keys by shuffle, twice each, and for the hosts it ran the join with the listing versions two more times: 92 MB in all.
Fix: Frequent ids and hosts are counted once on the snapshots, in sketches of fixed size, and given to the joins and to the listing history.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1615 -> 1210 s, shuffle 7.97 -> 4.31 GB, spill 0.00 -> 0.00 GB, read 2.00 -> 1.32 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 503 -> 419 MB; at 6 GB of input CPU 7364 -> 4416 s, shuffle 52.88 -> 29.89 GB, spill 0.00 -> 0.00 GB, read 11.58 -> 7.58 GB, longest task 35 -> 19 s, peak JVM execution memory of a task 872 -> 503 MB; with hot keys, at 1 GB of input CPU 1343 -> 1027 s, shuffle 7.04 -> 3.87 GB, spill 0.00 -> 0.00 GB, read 1.92 -> 1.81 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 503 -> 419 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starling.operators.dimensional import lookup_key
-from starling.operators.versions import as_of
+from starling.operators.versions import as_of, frequent_keys
 from starling.plans.history import DIM_LOCATION_STABLE_KEYS_SQL, HOST_NAME_HISTORY_SQL, LISTING_HISTORY_SCD2_SQL, fold_versions, host_name_history, new_location_keys
 from starling.session import scratch_root
 from starling.sources import tables
@@ -31,8 +31,9 @@ def star_schema_history_job(spark: SparkSession, snapshots: DataFrame, root: str
     nothing are null.
     """
     root = root.rstrip("/")
+    ids, hosts = (frequent_keys(snapshots, key) for key in ("id", "host_id"))
     built = {
-        "dim_listing": fold_versions(snapshots),
+        "dim_listing": fold_versions(snapshots, frequent=ids),
         "dim_host": host_name_history(snapshots),
         "dim_location": new_location_keys(snapshots, None),
         "dim_room_type": room_type_keys(snapshots),
@@ -44,8 +45,8 @@ def star_schema_history_job(spark: SparkSession, snapshots: DataFrame, root: str
     rows = snapshots.select("run_label", "id", "host_id", "neighbourhood_group", "neighbourhood", "room_type", *MEASURES)
     fact = lookup_key(rows, dims["dim_location"], ["neighbourhood_group", "neighbourhood"], "location_id")
     fact = lookup_key(fact, dims["dim_room_type"], ["room_type"], "room_type_id").drop("neighbourhood_group", "neighbourhood", "room_type")
-    fact = as_of(fact, dims["dim_listing"], "id", "run_label", "listing_valid_from")
-    fact = as_of(fact, dims["dim_host"], "host_id", "run_label", "host_valid_from")
+    fact = as_of(fact, dims["dim_listing"], "id", "run_label", "listing_valid_from", ids)
+    fact = as_of(fact, dims["dim_host"], "host_id", "run_label", "host_valid_from", hosts)
     fact = fact.withColumnRenamed("id", "listing_id").select(*FACT_COLUMNS)
     fact.hint("rebalance", "run_label").write.partitionBy("run_label").parquet(f"{root}/fact_listings")
     return spark.read.schema(fact.schema).parquet(f"{root}/fact_listings").select(*FACT_COLUMNS)

@@ -6,7 +6,7 @@ import tempfile
 
 import pytest
 
-from starling.operators.versions import as_of
+from starling.operators.versions import as_of, frequent_keys
 from starling.plans import star_history
 from tests.oracle import assert_same
 
@@ -38,5 +38,18 @@ def test_versions_of_a_very_frequent_key(spark):
     def valid(key, at):
         return next((start for k, start, end in versions if k is not None and k == key and start <= at and (end is None or at < end)), None)
 
-    got = as_of(spark.createDataFrame(rows, "k long, at long, n long"), spark.createDataFrame(versions, "k long, valid_from long, valid_to long"), "k", "at", "since")
-    assert sorted(map(str, map(tuple, got.collect()))) == sorted(str((k, at, n, valid(k, at))) for k, at, n in rows)
+    frames = spark.createDataFrame(rows, "k long, at long, n long"), spark.createDataFrame(versions, "k long, valid_from long, valid_to long")
+    for frequent in (None, [1], []):
+        got = as_of(*frames, "k", "at", "since", frequent)
+        assert sorted(map(str, map(tuple, got.collect()))) == sorted(str((k, at, n, valid(k, at))) for k, at, n in rows)
+
+
+def test_known_frequent_keys_are_not_looked_for_again(spark):
+    rows = spark.range(1000).selectExpr("nullif(id % 500, 3) k", "id % 10 at").union(spark.range(200).selectExpr("-1L k", "id at"))
+    versions = spark.createDataFrame([(-1, 5, None)], "k long, valid_from long, valid_to long")
+    frequent = frequent_keys(rows, "k")
+    spark.sparkContext.setJobGroup("known-keys", "plan a join")
+    as_of(rows, versions, "k", "at", "since", frequent)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("known-keys")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert frequent == [-1] and not jobs
