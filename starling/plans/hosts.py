Host names of listing versions: work out the versions once

Symptom: listing_version_host_names wrote 482 MB and read 700 MB of shuffle data for 47 MB of snapshots.
Evidence: The listing history was worked out again to count all versions, to find the largest hosts and for the join itself.
Fix: The four columns of the versions that the join needs are written once and read for all three.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1167 -> 774 s, shuffle 10.46 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 0.71 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 503 -> 202 MB; at 6 GB of input CPU 5007 -> 2511 s, shuffle 64.46 -> 16.17 GB, spill 0.00 -> 0.00 GB, read 6.05 -> 4.25 GB, longest task 31 -> 20 s, peak JVM execution memory of a task 872 -> 608 MB; with hot keys, at 1 GB of input CPU 1349 -> 754 s, shuffle 8.71 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 1.26 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 503 -> 185 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starling.functions.text import fold_spacing
 from starling.operators.spelling import one_edit_apart
 from starling.plans.history import HOST_NAME_HISTORY_SQL, LISTING_HISTORY_SCD2_SQL, fold_versions, host_name_history
+from starling.session import scratch_root
 from starling.sources import tables
 
 HOT_SHARE = 200  # a host with more than one in this many versions is spread over tasks
@@ -41,8 +42,13 @@ def listing_version_host_names(versions: DataFrame, names: DataFrame) -> DataFra
     are joined by host, and periods that overlap remain.  A host has few names but may
     have very many listing versions: those of the largest hosts are spread over tasks,
     with a copy of the names for each.  There are fewer than ``HOT_SHARE`` such hosts.
+    The versions are read more than once, so the few columns needed here are written
+    first, under the session's checkpoint folder.
     """
     listed = versions.where("host_id IS NOT NULL").select("id", "host_id", F.col("valid_from").alias("listing_valid_from"), F.col("valid_to").alias("listing_valid_to"))
+    folder = scratch_root(listed.sparkSession, "listed-versions")
+    listed.write.parquet(folder)
+    listed = listed.sparkSession.read.schema(listed.schema).parquet(folder)
     sizes = listed.groupBy("host_id").agg(F.count("*").alias("n"))
     total = sizes.agg(F.sum("n")).first()[0] or 0
     hot = F.broadcast(sizes.where(F.col("n") * HOT_SHARE > total).select("host_id", F.lit(SPREAD).alias("parts")))

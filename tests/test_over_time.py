@@ -96,6 +96,29 @@ def test_names_of_listing_versions(spark, data_root, folder):
     assert_same(hosts.listing_version_host_names_from_tables(spark, data_dir), data_dir, hosts.LISTING_VERSION_HOST_NAMES_SQL)
 
 
+def test_listing_versions_are_worked_out_once(spark):
+    # Made-up versions: host 1 has most of them, one has no host, and some periods only touch that of a name.
+    worked_out = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            worked_out.add(len(batch))
+            yield batch
+
+    columns = "host_id long, valid_from string, valid_to string"
+    rows = [(i, 1 if i < 900 else i % 3 or None, "r2", "r4" if i % 2 else None) for i in range(1000)]
+    versions = spark.createDataFrame(rows, f"id long, {columns}").mapInPandas(counted, f"id long, {columns}")
+    names = [("a", 1, "r1", "r2"), ("b", 1, "r2", "r3"), ("c", 1, "r4", None), ("d", 2, "r3", None), ("e", None, "r1", None)]
+    got = hosts.listing_version_host_names(versions, spark.createDataFrame(names, f"host_name string, {columns}")).collect()
+    want = [
+        (i, start, since, host, name, max(start, since), min(filter(None, (end, until)), default=None))
+        for i, host, start, end in rows for name, of, since, until in names
+        if host and host == of and (end is None or since < end) and (until is None or start < until)
+    ]
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, want))
+    assert worked_out.value == len(rows)
+
+
 def test_drift_of_made_up_bodies(spark):
     bodies = [
         ("r1", {"name": "a", "size": 1, "tags": [{"id": 1}, {"id": "x"}]}), ("r1", {"name": None, "size": 2.5, "tags": []}),
